@@ -78,13 +78,16 @@ def _finish_located(df: DataFrame, backfill: bool) -> DataFrame:
 # --- report database ------------------------------------------------------------------------------
 
 def report_feed_load(laporan: DataFrame, relawan: DataFrame, organisasi: DataFrame,
-                     gazetteer: DataFrame, villages: DataFrame, stored: DataFrame,
-                     key_to_second: bool = False,
+                     gazetteer: DataFrame, villages: DataFrame, stored: DataFrame | None,
+                     key_to_second: bool = False, with_ids: bool = True,
                      cell_size: float = SP.DEFAULT_CELL_SIZE) -> FeedResult:
-    """New approved reports, geocoded from their address, placed in villages, with ids."""
+    """New approved reports, geocoded from their address, placed in villages, with ids.
+
+    With ``stored`` None every approved report counts as new; ``with_ids`` False skips ids.
+    """
     approved = approved_report_rows(laporan, relawan, organisasi)
-    new = new_by_timestamp(approved, F.col("created_at"), stored, SC.SOURCE_REPORTS,
-                           "activity_ts", key_to_second)
+    new = approved if stored is None else new_by_timestamp(
+        approved, F.col("created_at"), stored, SC.SOURCE_REPORTS, "activity_ts", key_to_second)
     geo = lookup_coordinates(new, gazetteer, "alamat")
     parsed = parse_coordinates(F.col("coord"))
     geo = geo.withColumn("_p", parsed)
@@ -99,8 +102,12 @@ def report_feed_load(laporan: DataFrame, relawan: DataFrame, organisasi: DataFra
         F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"))
     located = _finish_located(_locate(pts, villages, cell_size), backfill=True)
     located = located.withColumn("source", F.lit(SC.SOURCE_REPORTS))
+    if not with_ids:
+        return FeedResult(located, rejects)
+    stored_ids = (stored if stored is not None else laporan.sparkSession.createDataFrame(
+        [], "activity_id string")).select("activity_id")
     with_ids = assign_activity_ids(located, ["id_laporan"], "activity_ts",
-                                   source_digit(SC.SOURCE_REPORTS), stored.select("activity_id"))
+                                   source_digit(SC.SOURCE_REPORTS), stored_ids)
     return FeedResult(SC.conform(with_ids), rejects)
 
 
