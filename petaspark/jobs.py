@@ -616,3 +616,329 @@ def preview_last_rows(spark, data_dir, n: int = 5):
     return (stored.orderBy(F.col("source").desc_nulls_first(), F.col("activity_ts").desc_nulls_last(),
                            F.col("activity_id").desc_nulls_first())
             .limit(n).select("activity_id", "activity_ts", "source", "village"))
+
+
+# --- reference SQL ---------------------------------------------------------------------------------
+# DuckDB statements over the input tables registered as views under their names.  Each states
+# what the job of the same name returns, independently of the Spark plan, and is used to test it.
+
+_WS = r"[\s\x0b\x1c-\x1f]"
+_STRIP = f"'^{_WS}+|{_WS}+$'"
+_UNICODE_WS = r"[\s\x0b\x1c-\x1f\x85\p{Z}]"
+_STRIP_NAME = f"'^{_UNICODE_WS}+|{_UNICODE_WS}+$'"
+_APPROVED = "status_persetujuan = 'Diterima' AND id_laporan_tag IN (3, 4, 5, 6, 7, 10)"
+_VOLUNTEER_ORG = ("SELECT r.id_relawan, r.nama_lengkap, o.nama_organisasi FROM relawan r "
+                  "JOIN organisasi o ON r.id_organisasi = o.id_organisasi")
+
+FILTER_APPROVED_TAGS_SQL = f"""
+SELECT id_laporan, id_laporan_tag, status_persetujuan FROM laporan WHERE {_APPROVED}
+"""
+
+JOIN_VOLUNTEER_ORG_SQL = _VOLUNTEER_ORG
+
+JOIN_REPORT_VOLUNTEER_SQL = f"""
+SELECT l.id_laporan, l.id_relawan, vo.nama_lengkap, vo.nama_organisasi
+FROM laporan l LEFT JOIN ({_VOLUNTEER_ORG}) vo ON l.id_relawan = vo.id_relawan
+"""
+
+DECODE_CANDIDATE_SQL = """
+SELECT id_laporan, CASE WHEN id_capres = 1 THEN 'Ganjar Pranowo' WHEN id_capres = 2 THEN 'Prabowo Subianto'
+                        WHEN id_capres = 3 THEN 'Anies Baswedan' END AS candidate
+FROM laporan
+"""
+
+OVERRIDE_CATEGORY_SQL = f"""
+SELECT id_laporan, CASE WHEN id_laporan_tag = 7 THEN 'Deklarasi' ELSE 'Aktivitas Relawan' END AS category
+FROM laporan WHERE {_APPROVED}
+"""
+
+ANTI_JOIN_ACTIVITY_TS_SQL = f"""
+SELECT l.id_laporan, l.created_at FROM laporan l
+WHERE {_APPROVED} AND NOT EXISTS (
+  SELECT 1 FROM stored_activities s WHERE s.source = 'Team Jangkar' AND s.activity_ts IS NOT NULL
+    AND date_trunc('second', s.activity_ts) = date_trunc('second', l.created_at))
+"""
+
+GEOCODE_ADDRESSES_SQL = """
+SELECT l.id_laporan, CASE WHEN l.alamat IS NULL THEN '' ELSE g.coord END AS coord
+FROM laporan l LEFT JOIN gazetteer g ON l.alamat = g.address
+"""
+
+WEEK_OF_MONTH_SQL = """
+SELECT id_laporan, strftime(created_at, '%m') AS mm,
+       lpad(CAST((day(created_at) - 1) // 7 + 1 AS VARCHAR), 2, '0') AS ww
+FROM laporan
+"""
+
+FILTER_BY_SOURCE_SQL = """
+SELECT activity_id, activity_ts, created_at, source FROM stored_activities WHERE source = 'Team Jangkar'
+"""
+
+MAP_POSITIONS_SQL = """
+SELECT activity_id, lat, lon, category, village_code, location_kind,
+       coalesce(location_kind = 'Random', false) AS imputed
+FROM stored_activities WHERE lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+ACTIVITIES_PER_DISTRICT_SQL = f"""
+WITH named AS (
+  SELECT district_code AS area_code,
+         regexp_replace(replace(district, 'Kota Administrasi', ''), {_STRIP_NAME}, '', 'g') AS name,
+         count(*) AS n, count(*) FILTER (WHERE location_kind = 'Aktual') AS a
+  FROM stored_activities WHERE district_code IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY area_code ORDER BY name IS NULL, n DESC, name) AS rk
+  FROM named)
+SELECT area_code, max(CASE WHEN rk = 1 THEN name END) AS area_name, sum(n)::BIGINT AS n,
+       sum(a)::BIGINT AS n_actual
+FROM ranked GROUP BY area_code
+"""
+
+ACTIVITY_TYPE_MIX_SQL = """
+SELECT regency_code, category, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY regency_code) AS share
+FROM stored_activities WHERE regency_code IS NOT NULL GROUP BY 1, 2
+"""
+
+ACTIVITIES_PER_AREA_DAILY_SQL = """
+WITH d AS (
+  SELECT province_code, CAST(activity_ts AS DATE) AS day, count(*) AS n FROM stored_activities
+  WHERE activity_ts IS NOT NULL AND province_code IS NOT NULL GROUP BY 1, 2)
+SELECT province_code, day, n,
+       sum(n) OVER (PARTITION BY province_code ORDER BY day ROWS UNBOUNDED PRECEDING)::BIGINT AS cum_n
+FROM d
+"""
+
+ACTIVITY_DENSITY_GRID_SQL = """
+SELECT floor(lon / 0.1)::BIGINT AS cell_x, floor(lat / 0.1)::BIGINT AS cell_y, count(*) AS n,
+       count(*) FILTER (WHERE location_kind = 'Random') AS n_random
+FROM stored_activities WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
+"""
+
+DUPLICATE_LOAD_AUDIT_SQL = """
+SELECT activity_id, source, activity_ts, count(*) AS copies FROM stored_activities
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+VOLUNTEER_LEADERBOARD_SQL = f"""
+WITH c AS (
+  SELECT id_relawan, count(*) AS n, min(created_at) AS first_ts, max(created_at) AS last_ts
+  FROM laporan WHERE {_APPROVED} AND id_relawan IS NOT NULL GROUP BY 1),
+top AS (SELECT *, row_number() OVER (ORDER BY n DESC, id_relawan) AS rk FROM c)
+SELECT CAST(rk AS INTEGER) AS rank, top.id_relawan, vo.nama_lengkap AS person,
+       vo.nama_organisasi AS organisation, n, first_ts, last_ts
+FROM top LEFT JOIN ({_VOLUNTEER_ORG}) vo ON top.id_relawan = vo.id_relawan WHERE rk <= 20
+"""
+
+VOLUNTEER_SESSIONS_SQL = """
+WITH r AS (
+  SELECT id_relawan, created_at, lag(created_at) OVER (PARTITION BY id_relawan ORDER BY created_at) AS prev
+  FROM laporan WHERE id_relawan IS NOT NULL AND created_at IS NOT NULL),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR created_at - prev > INTERVAL 3 HOUR THEN 1 ELSE 0 END)
+            OVER (PARTITION BY id_relawan ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS sid
+  FROM r)
+SELECT id_relawan, min(created_at) AS start_ts, max(created_at) AS end_ts, count(*) AS n
+FROM s GROUP BY id_relawan, sid
+"""
+
+ROUTE_BY_COMPLETENESS_SQL = f"""
+SELECT sheet_row,
+  CASE WHEN coalesce(regexp_replace(koordinat_1, {_STRIP}, '', 'g') <> '', false) THEN 'coordinates'
+       WHEN coalesce(regexp_replace(kab_kota, {_STRIP}, '', 'g') <> '', false) THEN 'regency'
+       WHEN coalesce(regexp_replace(provinsi, {_STRIP}, '', 'g') <> '', false) THEN 'province'
+       ELSE 'none' END AS tier
+FROM activity_sheet
+"""
+
+STRIP_ADMIN_PREFIX_SQL = f"""
+SELECT feature_pos, regexp_replace(replace(wadmkk, 'Kota Administrasi', ''), {_STRIP_NAME}, '', 'g') AS name
+FROM admin_boundaries WHERE level = 'regency'
+"""
+
+POLYGON_BOUNDS_SQL = """
+SELECT feature_pos,
+  list_min(list_transform(flatten(flatten(geometry)), lambda v: v[1])) AS min_lon,
+  list_min(list_transform(flatten(flatten(geometry)), lambda v: v[2])) AS min_lat,
+  list_max(list_transform(flatten(flatten(geometry)), lambda v: v[1])) AS max_lon,
+  list_max(list_transform(flatten(flatten(geometry)), lambda v: v[2])) AS max_lat
+FROM village_boundaries
+"""
+
+FILE_LABEL_SQL = r"""
+SELECT DISTINCT file_path, regexp_replace(regexp_extract(file_path, '[^/]*$'), '(?i)\.xlsx$', '') AS source_file
+FROM survey_cells
+"""
+
+_ADDRESS_HEADERS = ["Alamat/Lokasi", "Lokasi Penerima", "Lokasi Kegiatan", "Lokasi", "Lokasi Acara",
+                    "Lokasi Spanduk", "Lokasi/Alamat", "Alamat Lengkap Relawan", "Lokasi RBPR",
+                    "Alamat Rumah", "Alamat Lengkap Penerima"]
+
+COALESCE_ADDRESS_SQL = "SELECT file_path, row_no, coalesce({}) AS address FROM survey_cells".format(
+    ", ".join(f"list_filter(cells, lambda c: c.header = '{h}' AND c.value IS NOT NULL)[1].value"
+              for h in _ADDRESS_HEADERS))
+
+SKIP_UNUSABLE_WORKBOOKS_SQL = """
+SELECT file_path, count(*) AS rows FROM survey_cells GROUP BY file_path
+HAVING NOT bool_or(len(list_filter(cells, lambda c: list_contains({}, c.header))) > 0)
+""".format("[" + ", ".join(f"'{h}'" for h in _ADDRESS_HEADERS) + "]")
+
+FILTER_PUBLISHED_SQL = """
+SELECT file_path, row_no FROM survey_cells
+WHERE list_filter(cells, lambda c: c.header = 'Status')[1].value = 'publish'
+"""
+
+FILTER_SENTINEL_COORDS_SQL = f"""
+SELECT file_path, row_no FROM survey_cells
+WHERE regexp_replace(list_filter(cells, lambda c: c.header = 'Kordinat')[1].value, {_STRIP}, '', 'g') = '0,0'
+"""
+
+_API_RECORDS = """
+WITH pages AS (SELECT fetch_id, body FROM api_pages WHERE json_valid(body)
+                 AND json_type(body, '$.data.data') = 'ARRAY'),
+idx AS (SELECT fetch_id, body, unnest(range(CAST(json_array_length(body, '$.data.data') AS BIGINT))) AS i FROM pages),
+rec AS (SELECT fetch_id, CAST(i AS INTEGER) AS rec_pos,
+               json_extract(body, '$.data.data[' || i || ']') AS e FROM idx)
+SELECT fetch_id, rec_pos,
+  json_extract_string(e, '$.waktu_sesudah') AS waktu_sesudah,
+  json_extract_string(e, '$.lokasi_provinsi') AS lokasi_provinsi,
+  json_extract_string(e, '$.lokasi_kabupaten_kota') AS lokasi_kabupaten_kota,
+  json_extract_string(e, '$.entitas_arah_dukungan') AS entitas_arah_dukungan,
+  json_extract_string(e, '$.agenda_aktivitas') AS agenda_aktivitas,
+  json_extract_string(e, '$.entitas_tokoh_internal') AS entitas_tokoh_internal,
+  json_extract_string(e, '$.entitas_nama') AS entitas_nama,
+  json_extract_string(e, '$.lokasi_spesifik') AS lokasi_spesifik,
+  TRY_CAST(json_extract(e, '$.inserted_at') AS BIGINT) AS inserted_at
+FROM rec
+"""
+
+API_RECORDS_SQL = _API_RECORDS
+
+_LOCAL_TS = ("(make_timestamp((inserted_at - ((inserted_at % 1000) + 1000) % 1000) * 1000)"
+             " + INTERVAL 7 HOUR)")
+
+EPOCH_MS_TO_LOCAL_SQL = f"""
+WITH r AS ({_API_RECORDS})
+SELECT fetch_id, rec_pos, strftime({_LOCAL_TS}, '%Y-%m-%d %H:%M:%S') AS local_text FROM r
+"""
+
+_RULES = [("Deklarsi", "Deklarasi"), ("Dukungan", "Deklarasi"), ("Sembako", "Kegitan Sosial"),
+          ("Bazar", "Kegitan Sosial"), ("Adakan", "Aktivitas Relawan"), ("Senam", "Aktivitas Relawan"),
+          ("Jalan Santai", "Aktivitas Relawan"), ("Dzikir", "Kegiatan Keagamaan"),
+          ("Fun", "Aktivitas Relawan"), ("Futsal", "Aktivitas Relawan"),
+          ("Pelatihan", "Pemberdayaan Masyarakat"), ("Doa", "Kegiatan Keagamaan")]
+
+CLASSIFY_KEYWORDS_SQL = "WITH r AS ({}) SELECT fetch_id, rec_pos, CASE {} END AS category FROM r".format(
+    _API_RECORDS, " ".join(f"WHEN contains(agenda_aktivitas, '{k}') THEN '{v}'" for k, v in reversed(_RULES)))
+
+_FIXED_TS = ("CASE WHEN regexp_full_match(waktu_sesudah, '\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}') "
+             "THEN try_strptime(waktu_sesudah, '%Y-%m-%d %H:%M:%S') END")
+
+FILTER_TIME_WINDOW_SQL = f"""
+WITH r AS ({_API_RECORDS})
+SELECT fetch_id, rec_pos, {_FIXED_TS} AS activity_ts FROM r
+WHERE {_FIXED_TS} >= TIMESTAMP '2023-11-01 00:00:00' AND {_FIXED_TS} < TIMESTAMP '2024-01-01 00:00:00'
+"""
+
+ANTI_JOIN_CREATED_AT_SQL = f"""
+WITH r AS ({_API_RECORDS}), t AS (SELECT fetch_id, rec_pos, {_LOCAL_TS} AS insert_ts FROM r)
+SELECT fetch_id, rec_pos, insert_ts FROM t
+WHERE NOT EXISTS (SELECT 1 FROM stored_activities s WHERE s.source = 'Team Kemang'
+                    AND s.created_at IS NOT NULL AND date_trunc('second', s.created_at) = t.insert_ts)
+"""
+
+API_RECORD_REPEATS_SQL = f"""
+WITH r AS ({_API_RECORDS})
+SELECT inserted_at, waktu_sesudah, count(*) AS copies, min(fetch_id) AS first_fetch FROM r
+GROUP BY waktu_sesudah, lokasi_provinsi, lokasi_kabupaten_kota, entitas_arah_dukungan, agenda_aktivitas,
+         entitas_tokoh_internal, entitas_nama, lokasi_spesifik, inserted_at
+HAVING count(*) >= 2
+"""
+
+LATE_API_RECORDS_SQL = f"""
+WITH r AS (SELECT DISTINCT waktu_sesudah, lokasi_provinsi, lokasi_kabupaten_kota, entitas_arah_dukungan,
+                  agenda_aktivitas, entitas_tokoh_internal, entitas_nama, lokasi_spesifik, inserted_at
+           FROM ({_API_RECORDS})),
+l AS (SELECT waktu_sesudah, inserted_at, lokasi_spesifik,
+             date_diff('microsecond', {_FIXED_TS}, {_LOCAL_TS}) / 3.6e9 AS lag_hours FROM r)
+SELECT waktu_sesudah, inserted_at, lag_hours, lokasi_spesifik FROM l WHERE lag_hours > 72
+"""
+
+_PARSED_SHEET = f"""
+WITH s AS (SELECT sheet_row, regexp_replace(koordinat_1, {_STRIP}, '', 'g') AS t
+           FROM activity_sheet WHERE koordinat_1 IS NOT NULL),
+p AS (SELECT *, list_transform(string_split(t, ','), lambda x: regexp_replace(x, {_STRIP}, '', 'g')) AS parts
+      FROM s),
+q AS (SELECT *, len(parts) AS n,
+        CASE WHEN len(parts) = 2 THEN parts[1] WHEN len(parts) = 4 THEN parts[1] || '.' || parts[2] END AS lat_t,
+        CASE WHEN len(parts) = 2 THEN parts[2] WHEN len(parts) = 4 THEN parts[3] || '.' || parts[4] END AS lon_t
+      FROM p),
+r AS (SELECT *, CASE WHEN t = '' THEN 'empty' WHEN n NOT IN (2, 4) THEN 'parts'
+        WHEN NOT (regexp_full_match(lat_t, '[+-]?[0-9]+(\\.[0-9]+)?')
+                  AND regexp_full_match(lon_t, '[+-]?[0-9]+(\\.[0-9]+)?')) THEN 'number'
+        WHEN NOT (TRY_CAST(lat_t AS DOUBLE) BETWEEN -90 AND 90
+                  AND TRY_CAST(lon_t AS DOUBLE) BETWEEN -180 AND 180) THEN 'range' END AS reason
+      FROM q),
+parsed AS (SELECT sheet_row, CASE WHEN reason IS NULL THEN TRY_CAST(lat_t AS DOUBLE) END AS lat,
+                  CASE WHEN reason IS NULL THEN TRY_CAST(lon_t AS DOUBLE) END AS lon,
+                  reason IS NULL AS ok, reason FROM r)
+"""
+
+PARSE_COORDINATES_SQL = _PARSED_SHEET + "SELECT sheet_row, lat, lon, ok, reason FROM parsed"
+
+
+def _fixed6_sql(v: str) -> str:
+    n9 = f"CAST(floor({v} * 1e9) AS BIGINT)"
+    n6 = f"(CASE WHEN {n9} < 0 THEN -1 ELSE 1 END * CAST(floor((abs({n9}) + 500) / 1000) AS BIGINT))"
+    return (f"(CASE WHEN {n6} < 0 THEN '-' ELSE '' END || CAST(abs({n6}) // 1000000 AS VARCHAR) || '.' "
+            f"|| lpad(CAST(abs({n6}) % 1000000 AS VARCHAR), 6, '0'))")
+
+
+POINTS_TO_WKT_SQL = _PARSED_SHEET + (
+    f"SELECT sheet_row, 'POINT (' || {_fixed6_sql('lon')} || ' ' || {_fixed6_sql('lat')} || ')' AS point_wkt "
+    "FROM parsed WHERE ok")
+
+# Brute-force containment: every parsed point against every village whose box holds it.
+_EDGES = ("list_transform(r, lambda a, i: {'ax': a[1], 'ay': a[2], 'bx': r[(i % len(r)) + 1][1], "
+          "'by': r[(i % len(r)) + 1][2]})")
+_CROSSES = (f"(len(list_filter({_EDGES}, lambda e: ((e.ay > p.lat) <> (e.by > p.lat)) "
+            "AND (p.lon < (e.bx - e.ax) * (p.lat - e.ay) / (e.by - e.ay) + e.ax))) % 2 = 1)")
+_TOUCHES = (f"(len(list_filter({_EDGES}, lambda e: (e.bx - e.ax) * (p.lat - e.ay) - (e.by - e.ay) * (p.lon - e.ax) = 0 "
+            "AND p.lon BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx) "
+            "AND p.lat BETWEEN least(e.ay, e.by) AND greatest(e.ay, e.by))) > 0)")
+_RING_AREA = ("(list_sum(list_transform(r, lambda a, i: a[1] * r[(i % len(r)) + 1][2] "
+              "- r[(i % len(r)) + 1][1] * a[2])) / 2)")
+_PART_AREA = ("list_sum(list_transform(part, lambda r, j: CASE WHEN j = 1 THEN abs({a}) ELSE -abs({a}) END))"
+              .format(a=_RING_AREA))
+_CONTAINS = (
+    "(NOT list_bool_or(list_transform(flatten(v.geometry), lambda r: {t})) AND "
+    "list_bool_or(list_transform(v.geometry, lambda part: "
+    "list_transform(part[1:1], lambda r: {c})[1] AND "
+    "NOT coalesce(list_bool_or(list_transform(part[2:], lambda r: {c})), false))))"
+).format(t=_TOUCHES, c=_CROSSES)
+
+_CONTAINING_PAIRS = _PARSED_SHEET + f""",
+pts AS (SELECT sheet_row, lon, lat FROM parsed WHERE ok),
+v AS (SELECT *,
+        list_min(list_transform(flatten(flatten(geometry)), lambda q: q[1])) AS x0,
+        list_max(list_transform(flatten(flatten(geometry)), lambda q: q[1])) AS x1,
+        list_min(list_transform(flatten(flatten(geometry)), lambda q: q[2])) AS y0,
+        list_max(list_transform(flatten(flatten(geometry)), lambda q: q[2])) AS y1,
+        list_sum(list_transform(geometry, lambda part: {_PART_AREA})) AS area
+      FROM village_boundaries),
+pairs AS (
+  SELECT p.sheet_row, v.feature_pos FROM pts p JOIN v
+    ON p.lon BETWEEN v.x0 AND v.x1 AND p.lat BETWEEN v.y0 AND v.y1
+  WHERE v.area > 0 AND {_CONTAINS})
+"""
+
+POINTS_INSIDE_POLYGON_SQL = _CONTAINING_PAIRS + "SELECT sheet_row, feature_pos FROM pairs"
+
+LOCATE_POINTS_IN_VILLAGES_SQL = _CONTAINING_PAIRS + """,
+first AS (SELECT sheet_row, min(feature_pos) AS feature_pos FROM pairs GROUP BY sheet_row)
+SELECT p.sheet_row, p.lon, p.lat, f.feature_pos, v.kdppum AS province_code, v.kdpkab AS regency_code,
+       v.kdcpum AS district_code, v.kdepum AS village_code, v.wadmpr AS province, v.wadmkk AS regency,
+       v.wadmkc AS district, v.wadmkd AS village
+FROM pts p LEFT JOIN first f ON p.sheet_row = f.sheet_row
+LEFT JOIN village_boundaries v ON v.feature_pos = f.feature_pos
+"""
