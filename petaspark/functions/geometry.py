@@ -30,40 +30,72 @@ def _ring_sum(ring: Column, term) -> Column:
                        lambda acc, v: acc + v)
 
 
-def ring_crosses(ring: Column, x: Column, y: Column) -> Column:
+def ring_edges(ring: Column) -> Column:
+    """``array<struct<ax, ay, bx, by>>``: each edge of a ring, wrapping from the last vertex."""
+    return F.transform(ring, lambda a, i: F.struct(
+        _x(a).alias("ax"), _y(a).alias("ay"),
+        _x(_next(ring, i)).alias("bx"), _y(_next(ring, i)).alias("by")))
+
+
+def geometry_edges(geom: Column) -> Column:
+    """Edges per ring per part; built once per polygon so containment tests need no indexing."""
+    return F.transform(geom, lambda part: F.transform(part, ring_edges))
+
+
+def edges_cross(edges: Column, x: Column, y: Column) -> Column:
     """Even-odd test: does a ray from (x, y) towards +x cross the ring an odd number of times?"""
-    def crossing(a, i):
-        b = _next(ring, i)
-        straddles = (_y(a) > y) != (_y(b) > y)
-        x_at = (_x(b) - _x(a)) * (y - _y(a)) / (_y(b) - _y(a)) + _x(a)
+    def crossing(e):
+        straddles = (e["ay"] > y) != (e["by"] > y)
+        x_at = (e["bx"] - e["ax"]) * (y - e["ay"]) / (e["by"] - e["ay"]) + e["ax"]
         return straddles & (x < x_at)
-    return (F.size(F.filter(ring, crossing)) % 2) == 1
+    return (F.size(F.filter(edges, crossing)) % 2) == 1
 
 
-def ring_touches(ring: Column, x: Column, y: Column) -> Column:
-    """Is (x, y) on some edge of the ring (collinear and inside the edge's box)?"""
-    def on_edge(a, i):
-        b = _next(ring, i)
-        cross = (_x(b) - _x(a)) * (y - _y(a)) - (_y(b) - _y(a)) * (x - _x(a))
+def edges_touch(edges: Column, x: Column, y: Column) -> Column:
+    """Is (x, y) on some edge (collinear and inside the edge's box)?"""
+    def on_edge(e):
+        cross = (e["bx"] - e["ax"]) * (y - e["ay"]) - (e["by"] - e["ay"]) * (x - e["ax"])
         return ((cross == 0)
-                & (x >= F.least(_x(a), _x(b))) & (x <= F.greatest(_x(a), _x(b)))
-                & (y >= F.least(_y(a), _y(b))) & (y <= F.greatest(_y(a), _y(b))))
-    return F.size(F.filter(ring, on_edge)) > 0
+                & (x >= F.least(e["ax"], e["bx"])) & (x <= F.greatest(e["ax"], e["bx"]))
+                & (y >= F.least(e["ay"], e["by"])) & (y <= F.greatest(e["ay"], e["by"])))
+    return F.exists(edges, on_edge)
+
+
+def part_edges_inside(part_edges: Column, x: Column, y: Column) -> Column:
+    """Inside the shell (first ring) and inside none of the holes; edges are not checked here."""
+    holes = F.slice(part_edges, 2, F.size(part_edges))
+    return edges_cross(F.get(part_edges, 0), x, y) & ~F.exists(holes, lambda r: edges_cross(r, x, y))
+
+
+def edges_touch_any(geom_edges: Column, x: Column, y: Column) -> Column:
+    return F.exists(geom_edges, lambda part: F.exists(part, lambda r: edges_touch(r, x, y)))
+
+
+def edges_contain(geom_edges: Column, x: Column, y: Column) -> Column:
+    """Strict containment on the edge layout.  The inside test runs first and is cheap; the
+    on-edge test over every ring runs only for points already found inside."""
+    inside = F.exists(geom_edges, lambda part: part_edges_inside(part, x, y))
+    return F.coalesce(inside & ~edges_touch_any(geom_edges, x, y), F.lit(False))
+
+
+def ring_crosses(ring: Column, x: Column, y: Column) -> Column:
+    return edges_cross(ring_edges(ring), x, y)
+
+
+def ring_touches(ring: Column, x: Column, y: Column) -> Column:
+    return edges_touch(ring_edges(ring), x, y)
 
 
 def part_contains(part: Column, x: Column, y: Column) -> Column:
     """Strictly inside the shell, inside no hole, on no edge of the part's rings."""
-    inside_shell = ring_crosses(F.get(part, 0), x, y)
-    in_hole = F.size(F.filter(part, lambda ring, j: (j > 0) & ring_crosses(ring, x, y))) > 0
-    on_edge = F.exists(part, lambda ring: ring_touches(ring, x, y))
-    return F.coalesce(inside_shell & ~in_hole & ~on_edge, F.lit(False))
+    pe = F.transform(part, ring_edges)
+    return F.coalesce(part_edges_inside(pe, x, y)
+                      & ~F.exists(pe, lambda r: edges_touch(r, x, y)), F.lit(False))
 
 
 def geometry_contains(geom: Column, x: Column, y: Column) -> Column:
     """Strict containment: inside some part and on no edge of any ring of any part."""
-    on_edge = F.exists(geom, lambda part: F.exists(part, lambda ring: ring_touches(ring, x, y)))
-    inside = F.exists(geom, lambda part: part_contains(part, x, y))
-    return F.coalesce(~on_edge & inside, F.lit(False))
+    return edges_contain(geometry_edges(geom), x, y)
 
 
 def _coords(geom: Column, axis: int) -> Column:

@@ -389,12 +389,19 @@ def _api_feed(spark, data_dir):
                             t["stored_activities"])
 
 
+def _snapshot_and_read_back(spark, rows: DataFrame, run_date: dt.date, stage: str,
+                            columns: list[str], sort_by=None) -> DataFrame:
+    """Write the stage snapshot and return its rows read back, so the feed is computed once."""
+    path = work_dir(spark, "snapshots")
+    write_snapshot(rows, path, run_date, stage, sort_by=sort_by)
+    return read_snapshot(spark, path, SC.ACTIVITY_SCHEMA, run_date, stage).select(columns)
+
+
 def api_feed_load(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
     """New API activities; also writes the dated snapshot of the delta, sorted by time."""
     rows = _api_feed(spark, data_dir).rows
-    write_snapshot(rows, work_dir(spark, "snapshots"), run_date, "api_delta",
-                   sort_by=["activity_ts", "activity_id"])
-    return rows
+    return _snapshot_and_read_back(spark, rows, run_date, "api_delta", SC.ACTIVITY_COLUMNS,
+                                   sort_by=["activity_ts", "activity_id"])
 
 
 def sort_by_activity_ts(spark, data_dir):
@@ -421,15 +428,13 @@ def survey_feed_load(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
     t = _tables(spark, data_dir)
     res = FD.survey_feed_load(t["survey_cells"], t["gazetteer"], t["village_boundaries"],
                               t["stored_activities"])
-    write_snapshot(res.rows, work_dir(spark, "snapshots"), run_date, "survey_rows")
-    return res.rows
+    return _snapshot_and_read_back(spark, res.rows, run_date, "survey_rows", SC.ACTIVITY_COLUMNS)
 
 
 def sheet_feed_locate(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
     t = _tables(spark, data_dir)
     res = FD.sheet_feed_locate(t["activity_sheet"], t["village_boundaries"], t["admin_boundaries"])
-    write_snapshot(res.rows, work_dir(spark, "snapshots"), run_date, "sheet_rows")
-    return res.rows
+    return _snapshot_and_read_back(spark, res.rows, run_date, "sheet_rows", SC.SHEET_COLUMNS)
 
 
 def union_feeds(spark, data_dir):

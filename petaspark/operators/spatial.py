@@ -43,15 +43,28 @@ def village_features(villages: DataFrame) -> DataFrame:
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's parallelism when it arrives in fewer partitions.
+
+    Containment tests cost far more per row than reading the row, so a small input that comes
+    in one file split (or one coalesced shuffle partition) would otherwise run on one core.
+    Inputs that already have enough partitions are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def _cell(v: Column, cell_size: float) -> Column:
     return F.floor(v / F.lit(cell_size)).cast("bigint")
 
 
 def cell_index(features: DataFrame, attributes: list[str], cell_size: float) -> DataFrame:
     """``(cell_x, cell_y, candidates)``; candidates sorted by feature_pos, zero-area features left out."""
-    usable = features.where(F.col("area") > 0)
-    cand = F.struct("feature_pos", "min_lon", "min_lat", "max_lon", "max_lat", "geometry",
-                    *attributes)
+    usable = features.where(F.col("area") > 0).withColumn(
+        "edges", G.geometry_edges(F.col("geometry")))
+    cand = F.struct("feature_pos", "min_lon", "min_lat", "max_lon", "max_lat", "edges", *attributes)
     exploded = usable.select(
         F.explode(F.sequence(_cell(F.col("min_lon"), cell_size), _cell(F.col("max_lon"), cell_size)))
         .alias("cell_x"),
@@ -72,7 +85,7 @@ def index_size_bytes(features: DataFrame, cell_size: float) -> int:
                * (_cell(F.col("max_lat"), cell_size) - _cell(F.col("min_lat"), cell_size) + 1))
     n_vertices = F.size(F.flatten(F.flatten(F.col("geometry"))))
     row = features.where(F.col("area") > 0).agg(
-        F.sum(n_cells * (n_vertices * 40 + 512)).alias("bytes")).first()
+        F.sum(n_cells * (n_vertices * 40 + 256)).alias("bytes")).first()
     return int(row["bytes"] or 0)
 
 
@@ -88,7 +101,7 @@ def _matches(x: Column, y: Column) -> Column:
     def hit(f):
         in_box = ((x >= f["min_lon"]) & (x <= f["max_lon"])
                   & (y >= f["min_lat"]) & (y <= f["max_lat"]))
-        return in_box & G.geometry_contains(f["geometry"], x, y)
+        return in_box & G.edges_contain(f["edges"], x, y)
     return F.filter(F.col("candidates"), hit)
 
 
@@ -106,7 +119,7 @@ def locate_points(points: DataFrame, features: DataFrame, x: str = "lon", y: str
     Points with a null coordinate, on an edge, in a hole or outside every feature keep nulls.
     """
     index = _index_for_join(features, attributes, cell_size, broadcast_limit)
-    joined = _join_cells(points, index, x, y, cell_size)
+    joined = _join_cells(spread(points), index, x, y, cell_size)
     first = F.get(_matches(F.col(x), F.col(y)), 0)
     return joined.select(
         *[points[c] for c in points.columns],
@@ -120,7 +133,8 @@ def points_inside(points: DataFrame, features: DataFrame, x: str = "lon", y: str
                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """One row per (point, containing feature); overlaps give several rows, misses none."""
     index = _index_for_join(features, [], cell_size, broadcast_limit)
-    keyed = points.withColumns({"_cx": _cell(F.col(x), cell_size), "_cy": _cell(F.col(y), cell_size)})
+    keyed = spread(points).withColumns({"_cx": _cell(F.col(x), cell_size),
+                                        "_cy": _cell(F.col(y), cell_size)})
     joined = keyed.join(index, (keyed["_cx"] == index["cell_x"]) & (keyed["_cy"] == index["cell_y"]),
                         "inner")
     hit = F.explode(_matches(F.col(x), F.col(y))).alias("_hit")
@@ -135,7 +149,7 @@ def _uniform(*cols: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*cols), 11).cast("double") / float(2 ** 53)
 
 
-DEFAULT_SAMPLE_BATCHES = ((0, 3), (4, 19), (20, 83), (84, 339))
+DEFAULT_SAMPLE_BATCHES = ((0, 0), (1, 3), (4, 19), (20, 83), (84, 339))
 
 
 def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
@@ -144,10 +158,11 @@ def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
     """Add ``lon``, ``lat`` and ``ok``: a point drawn uniformly over the polygon's area.
 
     A part is chosen with probability proportional to its area, then candidates are drawn
-    uniformly in that part's box until one lies strictly inside it.  Draws come from a hash of
-    (seed, key, attempt, axis), so the result depends on nothing but the row.  Candidates are
-    tried in growing batches behind ``coalesce``, which stops at the first batch with a hit;
-    after the last batch the row is rejected (``ok`` false) instead of looping.
+    uniformly in that part's box until one lies strictly inside it (and on no edge of the
+    polygon).  Draws come from a hash of (seed, key, attempt, axis), so the result depends on
+    nothing but the row.  Candidates are tried in growing batches behind ``coalesce``, which stops
+    at the first batch with a hit; after the last batch the row is rejected (``ok`` false)
+    instead of looping.
     """
     geom = F.col(geometry)
     keys = [F.col(k) for k in key_cols]
@@ -159,9 +174,12 @@ def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
     chosen = F.array_position(F.transform(cums, lambda c: c > target), True) - 1
     part = F.when(total > 0, F.get(geom, chosen.cast("int")))
     # A generator is evaluated once per row and Catalyst does not inline through it, so the
-    # chosen part and its box become plain columns instead of being recomputed in every lambda.
-    staged = df.select("*", F.inline(F.array(F.struct(
-        part.alias("_part"), G.bounds(F.array(part)).alias("_pb")))))
+    # chosen part, its box and the edge arrays become plain columns instead of being recomputed
+    # inside every lambda.
+    staged = spread(df).select("*", F.inline(F.array(F.struct(
+        F.transform(part, G.ring_edges).alias("_part"),
+        G.bounds(F.array(part)).alias("_pb"),
+        G.geometry_edges(geom).alias("_edges")))))
 
     def draw(lo: int, hi: int) -> Column:
         def candidate(k):
@@ -171,8 +189,8 @@ def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
             py = F.col("_pb.min_lat") + uy * (F.col("_pb.max_lat") - F.col("_pb.min_lat"))
             return F.struct(px.alias("x"), py.alias("y"))
         cands = F.transform(F.sequence(F.lit(lo), F.lit(hi)), candidate)
-        inside = F.filter(cands, lambda p: G.part_contains(F.col("_part"), p["x"], p["y"])
-                          & G.geometry_contains(geom, p["x"], p["y"]))
+        inside = F.filter(cands, lambda p: G.part_edges_inside(F.col("_part"), p["x"], p["y"])
+                          & ~G.edges_touch_any(F.col("_edges"), p["x"], p["y"]))
         return F.get(inside, 0)
 
     point = F.when(F.col("_part").isNotNull(), F.coalesce(*[draw(lo, hi) for lo, hi in batches]))
@@ -180,5 +198,5 @@ def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
     return out.select(
         *df.columns,
         F.col("_pt.x").alias("lon"), F.col("_pt.y").alias("lat"),
-        F.col("_pt").isNotNull().alias("ok"),
+        F.coalesce(F.col("_pt").isNotNull(), F.lit(False)).alias("ok"),
     )

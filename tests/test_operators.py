@@ -15,7 +15,8 @@ from petaspark.operators.incremental import anti_join_new, new_by_timestamp
 from petaspark.operators.reports import join_report_volunteer, join_volunteer_org
 from petaspark.operators.sheet import join_names
 from petaspark.operators.survey import coalesce_address, survey_rows_aligned
-from petaspark.plans.near_duplicates import description_shingles, near_duplicate_reports
+from petaspark.plans.near_duplicates import (description_shingles, description_words,
+                                             near_duplicate_reports)
 from petaspark.session import work_dir
 from petaspark.sinks import publish as PB
 from petaspark.sinks.snapshot import read_snapshot, write_snapshot
@@ -200,7 +201,8 @@ def test_near_duplicates_against_brute_force(spark):
     texts += ["", None, "123 !!", "dua kata"]
     df = spark.createDataFrame(list(enumerate(texts)), "id_laporan long, deskripsi string")
     sh = {r.id_laporan: set(r.s) for r in df.where("deskripsi <> ''")
-          .select("id_laporan", description_shingles(F.col("deskripsi")).alias("s")).collect()}
+          .select("id_laporan", description_words(F.col("deskripsi")).alias("w"))
+          .select("id_laporan", description_shingles(F.col("w")).alias("s")).collect()}
     expected = set()
     ids = sorted(sh)
     for i, a in enumerate(ids):
