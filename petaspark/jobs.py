@@ -46,6 +46,7 @@ from petaspark.session import ensure_checkpoint_dir, work_dir
 from petaspark.sinks import publish as PB
 from petaspark.sinks.snapshot import read_snapshot, write_snapshot
 from petaspark.sources.api import api_records as api_records_of
+from petaspark.sources.api import unreadable_pages
 from petaspark.sources.tables import read_table
 from petaspark.streaming import counts as SC_COUNTS
 from petaspark.streaming import refresh as RF
@@ -608,6 +609,18 @@ def stream_hourly_windows(spark, data_dir):
     return SC_COUNTS.run_hourly_windows(spark, stream, f"{out}/result", f"{out}/checkpoint")
 
 
+def invalid_boundary_features(spark, data_dir):
+    """Boundary features flagged invalid: zero area, a ring under four vertices or an open ring."""
+    prepared = BD.prepare_boundaries(_t(spark, data_dir, "village_boundaries"),
+                                     _t(spark, data_dir, "admin_boundaries"))
+    return BD.invalid_features(prepared)
+
+
+def unreadable_api_pages(spark, data_dir):
+    """API pages whose body is not JSON or has no record array, for re-fetching."""
+    return unreadable_pages(_t(spark, data_dir, "api_pages"))
+
+
 def filter_by_source(spark, data_dir, source: str = SC.SOURCE_REPORTS):
     """Target rows of one feed; the equality is pushed into the Parquet scan."""
     stored = _t(spark, data_dir, "stored_activities")
