@@ -734,8 +734,9 @@ FROM stored_activities WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2
 """
 
 DUPLICATE_LOAD_AUDIT_SQL = """
-SELECT activity_id, source, activity_ts, count(*) AS copies FROM stored_activities
-GROUP BY ALL HAVING count(*) > 1
+SELECT activity_id, source, activity_ts, copies
+FROM (SELECT *, count(*) AS copies FROM stored_activities GROUP BY ALL)
+WHERE copies > 1
 """
 
 VOLUNTEER_LEADERBOARD_SQL = f"""

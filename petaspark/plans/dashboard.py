@@ -61,5 +61,4 @@ def activity_density_grid(stored: DataFrame, step: float = GRID_STEP) -> DataFra
     return (pts.groupBy(F.floor(F.col("lon") / step).cast("bigint").alias("cell_x"),
                         F.floor(F.col("lat") / step).cast("bigint").alias("cell_y"))
             .agg(F.count(F.lit(1)).alias("n"),
-                 F.sum((F.col("location_kind") == LOCATION_RANDOM).cast("int")).cast("bigint")
-                 .alias("n_random")))
+                 F.count(F.when(F.col("location_kind") == LOCATION_RANDOM, 1)).alias("n_random")))
