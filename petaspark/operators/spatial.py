@@ -152,6 +152,31 @@ def _uniform(*cols: Column) -> Column:
 DEFAULT_SAMPLE_BATCHES = ((0, 0), (1, 3), (4, 19), (20, 83), (84, 339))
 
 
+SAMPLING_LAYOUT = "_sampling"
+
+
+def sampling_layout(geom: Column) -> Column:
+    """What the sampler needs of a polygon: running part areas, part boxes and edge arrays.
+
+    The running sums are built in one pass over the part areas, so a polygon with many parts
+    (island groups) costs time linear in its parts, not quadratic.
+    """
+    def running(areas: Column) -> Column:
+        return F.aggregate(areas, F.array().cast("array<double>"),
+                           lambda acc, v: F.concat(acc, F.array(
+                               F.coalesce(F.get(acc, F.size(acc) - 1), F.lit(0.0)) + v)))
+    cums = F.get(F.transform(F.array(F.transform(geom, G.part_area)), running), 0)
+    return F.struct(cums.alias("cums"),
+                    F.transform(geom, lambda part: G.bounds(F.array(part))).alias("boxes"),
+                    G.geometry_edges(geom).alias("edges"))
+
+
+def with_sampling_layout(polygons: DataFrame, geometry: str = "geometry") -> DataFrame:
+    """``polygons`` plus :func:`sampling_layout`, so it is computed once per polygon before a
+    join hands each polygon to many rows, instead of once per row."""
+    return polygons.withColumn(SAMPLING_LAYOUT, sampling_layout(F.col(geometry)))
+
+
 def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
                              geometry: str = "geometry",
                              batches=DEFAULT_SAMPLE_BATCHES) -> DataFrame:
@@ -162,24 +187,24 @@ def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
     polygon).  Draws come from a hash of (seed, key, attempt, axis), so the result depends on
     nothing but the row.  Candidates are tried in growing batches behind ``coalesce``, which stops
     at the first batch with a hit; after the last batch the row is rejected (``ok`` false)
-    instead of looping.
+    instead of looping.  A ``_sampling`` column from :func:`with_sampling_layout` is used when
+    present; otherwise the layout is derived from ``geometry`` on each row.
     """
-    geom = F.col(geometry)
     keys = [F.col(k) for k in key_cols]
-    areas = F.transform(geom, G.part_area)
-    total = F.aggregate(areas, F.lit(0.0), lambda a, v: a + v)
+    has_layout = SAMPLING_LAYOUT in df.columns
+    layout = F.col(SAMPLING_LAYOUT) if has_layout else sampling_layout(F.col(geometry))
+    cums = layout["cums"]
+    total = F.get(cums, F.size(cums) - 1)
     target = _uniform(F.lit(seed), *keys, F.lit(-1), F.lit(2)) * total
-    cums = F.transform(areas, lambda _, i: F.aggregate(F.slice(areas, 1, i + 1), F.lit(0.0),
-                                                       lambda a, v: a + v))
-    chosen = F.array_position(F.transform(cums, lambda c: c > target), True) - 1
-    part = F.when(total > 0, F.get(geom, chosen.cast("int")))
+    chosen = (F.array_position(F.transform(cums, lambda c: c > target), True) - 1).cast("int")
     # A generator is evaluated once per row and Catalyst does not inline through it, so the
     # chosen part, its box and the edge arrays become plain columns instead of being recomputed
     # inside every lambda.
     staged = spread(df).select("*", F.inline(F.array(F.struct(
-        F.transform(part, G.ring_edges).alias("_part"),
-        G.bounds(F.array(part)).alias("_pb"),
-        G.geometry_edges(geom).alias("_edges")))))
+        F.when(total > 0, F.get(layout["edges"], chosen)).alias("_part"),
+        F.when(total > 0, F.get(layout["boxes"], chosen)).alias("_pb"),
+        layout["edges"].alias("_edges")))))
+    columns = [c for c in df.columns if c != SAMPLING_LAYOUT]
 
     def draw(lo: int, hi: int) -> Column:
         def candidate(k):
@@ -196,7 +221,7 @@ def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
     point = F.when(F.col("_part").isNotNull(), F.coalesce(*[draw(lo, hi) for lo, hi in batches]))
     out = staged.withColumn("_pt", point)
     return out.select(
-        *df.columns,
+        *columns,
         F.col("_pt.x").alias("lon"), F.col("_pt.y").alias("lat"),
         F.coalesce(F.col("_pt").isNotNull(), F.lit(False)).alias("ok"),
     )

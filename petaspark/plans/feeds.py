@@ -197,7 +197,7 @@ class SheetResult(NamedTuple):
 
 def _area_tier(rows: DataFrame, polygons: DataFrame, row_col: str, poly_col: str, seed: int,
                tier: str):
-    matched, unmatched = join_names(rows, polygons, row_col, poly_col)
+    matched, unmatched = join_names(rows, SP.with_sampling_layout(polygons), row_col, poly_col)
     sampled = SP.sample_point_in_geometry(matched, ["sheet_row", "area_pos"], seed)
     name_rejects = unmatched.select("sheet_row", F.lit("name_join").alias("stage"),
                                     F.lit(f"no {tier} named so").alias("reason"))

@@ -141,6 +141,27 @@ def test_sampling_is_inside_deterministic_and_uniform(spark):
     assert chi2 < 26.2  # 1% critical value for 12 degrees of freedom
 
 
+def test_sampling_layout_per_polygon_matches_per_row(spark):
+    holed = [square(0.0, 0.0, 4.0)[0], square(1.0, 1.0, 2.0)[0]]
+    parts = [holed, square(10.0, 0.0, 0.5)[0:1], square(20.0, 0.0, 1.0)[0:1]]
+    empty_part = [[[0.0, 0.0], [1.0, 0.0], [0.0, 0.0]]]
+    polygons = spark.createDataFrame([(1, parts), (2, [empty_part]), (3, [])],
+                                     f"area_pos long, geometry {GEOM}")
+    rows = spark.createDataFrame([(i, 1 + i % 3) for i in range(600)], "sheet_row long, area_pos long")
+    per_row = SP.sample_point_in_geometry(rows.join(polygons, "area_pos"), ["sheet_row", "area_pos"], 3)
+    laid_out = SP.with_sampling_layout(polygons)
+    assert SP.SAMPLING_LAYOUT in laid_out.columns
+    per_polygon = SP.sample_point_in_geometry(rows.join(laid_out, "area_pos"), ["sheet_row", "area_pos"], 3)
+    assert SP.SAMPLING_LAYOUT not in per_polygon.columns
+    key = ["sheet_row", "area_pos", "lon", "lat", "ok"]
+    a = sorted(tuple(r) for r in per_row.select(key).collect())
+    assert a == sorted(tuple(r) for r in per_polygon.select(key).collect())
+    assert all(ok for _, pos, _, _, ok in a if pos == 1)
+    assert not any(ok for _, pos, _, _, ok in a if pos != 1)
+    # No draw lands in the hole of the first part.
+    assert not any(1 <= x <= 3 and 1 <= y <= 3 for _, pos, x, y, _ in a if pos == 1)
+
+
 def test_ids_unique_deterministic_and_avoid_stored(spark):
     ts = dt.datetime(2024, 1, 29, 8, 0)
     rows = spark.createDataFrame([(i, ts) for i in range(500)], "k long, t timestamp_ntz")
