@@ -120,11 +120,14 @@ def locate_points(points: DataFrame, features: DataFrame, x: str = "lon", y: str
     """
     index = _index_for_join(features, attributes, cell_size, broadcast_limit)
     joined = _join_cells(spread(points), index, x, y, cell_size)
-    first = F.get(_matches(F.col(x), F.col(y)), 0)
-    return joined.select(
-        *[points[c] for c in points.columns],
-        first["feature_pos"].alias("feature_pos"),
-        *[first[a].alias(a) for a in attributes],
+    # The first match is its own column, read by the next projection: selecting its fields
+    # directly would repeat the containment test once per field.
+    matched = joined.select(*[points[c] for c in points.columns],
+                            F.get(_matches(F.col(x), F.col(y)), 0).alias("_first"))
+    return matched.select(
+        *points.columns,
+        F.col("_first.feature_pos").alias("feature_pos"),
+        *[F.col(f"_first.{a}").alias(a) for a in attributes],
     )
 
 
