@@ -209,19 +209,25 @@ def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
         layout["edges"].alias("_edges")))))
     columns = [c for c in df.columns if c != SAMPLING_LAYOUT]
 
-    def draw(lo: int, hi: int) -> Column:
-        def candidate(k):
-            ux = _uniform(F.lit(seed), *keys, k, F.lit(0))
-            uy = _uniform(F.lit(seed), *keys, k, F.lit(1))
-            px = F.col("_pb.min_lon") + ux * (F.col("_pb.max_lon") - F.col("_pb.min_lon"))
-            py = F.col("_pb.min_lat") + uy * (F.col("_pb.max_lat") - F.col("_pb.min_lat"))
-            return F.struct(px.alias("x"), py.alias("y"))
-        cands = F.transform(F.sequence(F.lit(lo), F.lit(hi)), candidate)
+    def candidate(k):
+        ux = _uniform(F.lit(seed), *keys, k, F.lit(0))
+        uy = _uniform(F.lit(seed), *keys, k, F.lit(1))
+        px = F.col("_pb.min_lon") + ux * (F.col("_pb.max_lon") - F.col("_pb.min_lon"))
+        py = F.col("_pb.min_lat") + uy * (F.col("_pb.max_lat") - F.col("_pb.min_lat"))
+        return F.struct(px.alias("x"), py.alias("y"))
+
+    def first_inside(batch):
+        cands = F.transform(F.sequence(batch["lo"], batch["hi"]), candidate)
         inside = F.filter(cands, lambda p: G.part_edges_inside(F.col("_part"), p["x"], p["y"])
                           & ~G.edges_touch_any(F.col("_edges"), p["x"], p["y"]))
         return F.get(inside, 0)
 
-    point = F.when(F.col("_part").isNotNull(), F.coalesce(*[draw(lo, hi) for lo, hi in batches]))
+    # One fold over the batch ranges: ``coalesce`` evaluates a batch only while no point has
+    # been found, and the containment expression is declared once, not once per batch.
+    ranges = F.array(*[F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for lo, hi in batches])
+    found = F.aggregate(ranges, F.lit(None).cast("struct<x:double,y:double>"),
+                        lambda acc, batch: F.coalesce(acc, first_inside(batch)))
+    point = F.when(F.col("_part").isNotNull(), found)
     out = staged.withColumn("_pt", point)
     return out.select(
         *columns,
