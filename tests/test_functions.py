@@ -76,6 +76,18 @@ def test_tokens_and_village_name(spark, address, tokens, village):
     ("1,2,", None, None, "parts"),
     ("116.38,-10.73", None, None, "range"),
     ("-10.73,116.38", -10.73, 116.38, None),
+    ("-6 , 2 , 106 , 8", -6.2, 106.8, None),
+    ("\t-6.2\t,\x1c106.8\x1f", -6.2, 106.8, None),
+    ("+1,-2", 1.0, -2.0, None),
+    ("-6,-2,106,8", None, None, "number"),
+    ("6,2.5,106,8", None, None, "number"),
+    ("1.,2", None, None, "number"),
+    (".5,2", None, None, "number"),
+    ("1 .5,2", None, None, "number"),
+    (",", None, None, "number"),
+    (",,,", None, None, "number"),
+    ("1,2,3,4,5", None, None, "parts"),
+    (None, None, None, "empty"),
 ])
 def test_parse_coordinates(spark, text, lat, lon, reason):
     row = one_col(spark, [text]).select(parse_coordinates(F.col("v")).alias("p")).first()["p"]
