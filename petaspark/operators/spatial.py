@@ -161,8 +161,8 @@ SAMPLING_LAYOUT = "_sampling"
 def sampling_layout(geom: Column) -> Column:
     """What the sampler needs of a polygon: running part areas, part boxes and edge arrays.
 
-    The running sums are built in one pass over the part areas, so a polygon with many parts
-    (island groups) costs time linear in its parts, not quadratic.
+    Each part's area is computed once and the running sums take one pass over those areas, so a
+    polygon with many parts (island groups) does not recompute areas for every prefix.
     """
     def running(areas: Column) -> Column:
         return F.aggregate(areas, F.array().cast("array<double>"),
