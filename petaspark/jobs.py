@@ -280,10 +280,9 @@ def join_regency_polygon(spark, data_dir):
 
 
 def sample_point_in_area(spark, data_dir, seed: int = FD.DEFAULT_SEED):
-    matched, _ = SH.join_names(_tier_rows(spark, data_dir, "regency").select("sheet_row", "kab_kota"),
-                               SP.with_sampling_layout(
-                                   SH.regency_polygons(_t(spark, data_dir, "admin_boundaries"))),
-                               "kab_kota", "wadmkk")
+    rows = _tier_rows(spark, data_dir, "regency").select("sheet_row", "kab_kota")
+    regencies = SP.with_sampling_layout(SH.regency_polygons(_t(spark, data_dir, "admin_boundaries")))
+    matched, _ = SH.join_names(rows, regencies, "kab_kota", "wadmkk")
     pairs = matched.select("sheet_row", F.col("area_pos").alias("feature_pos"), "geometry",
                            SP.SAMPLING_LAYOUT)
     return SP.sample_point_in_geometry(pairs, ["sheet_row", "feature_pos"], seed).select(
