@@ -449,7 +449,7 @@ def reject_ledger(spark, data_dir):
     reports = FD.report_feed_load(t["laporan"], t["relawan"], t["organisasi"], t["gazetteer"],
                                   t["village_boundaries"], t["stored_activities"], with_ids=False)
     api = FD.api_feed_load(t["api_pages"], t["gazetteer"], t["village_boundaries"],
-                           t["stored_activities"])
+                           t["stored_activities"], with_ids=False)
     sheet = FD.sheet_feed_locate(t["activity_sheet"], t["village_boundaries"], t["admin_boundaries"])
     return reports.rejects.unionByName(api.rejects).unionByName(sheet.rejects)
 

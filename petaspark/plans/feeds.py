@@ -122,9 +122,12 @@ def unique_api_records(pages: DataFrame) -> DataFrame:
 
 
 def api_feed_load(pages: DataFrame, gazetteer: DataFrame, villages: DataFrame,
-                  stored: DataFrame, key_to_second: bool = False,
+                  stored: DataFrame, key_to_second: bool = False, with_ids: bool = True,
                   cell_size: float = SP.DEFAULT_CELL_SIZE) -> FeedResult:
-    """New API records, geocoded, placed, classified by keyword and given ids."""
+    """New API records, geocoded, placed, classified by keyword and given ids.
+
+    ``with_ids`` False skips ids (their rounds run eagerly), for callers that need only rejects.
+    """
     recs = unique_api_records(pages).withColumn("insert_ts", epoch_ms_to_local_ts(F.col("inserted_at")))
     new = new_by_timestamp(recs, F.col("insert_ts"), stored, SC.SOURCE_API, "created_at",
                            key_to_second)
@@ -148,6 +151,8 @@ def api_feed_load(pages: DataFrame, gazetteer: DataFrame, villages: DataFrame,
         F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"))
     located = _finish_located(_locate(pts, villages, cell_size), backfill=False)
     located = located.withColumn("source", F.lit(SC.SOURCE_API))
+    if not with_ids:
+        return FeedResult(located, rejects)
     with_ids = assign_activity_ids(located, RECORD_FIELDS, "activity_ts",
                                    source_digit(SC.SOURCE_API), stored.select("activity_id"))
     return FeedResult(SC.conform(with_ids), rejects)
