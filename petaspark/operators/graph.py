@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 
 from petaspark.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
 
-
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)`` and undirected ``edges(src, dst)`` to ``(id, component)``, the smallest id."""
     ensure_checkpoint_dir(nodes.sparkSession)
     both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
                                                                 F.col("src").alias("dst")))
             .where(F.col("src") != F.col("dst")).distinct().checkpoint())
     labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nb = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
               .groupBy("src").agg(F.min("label").alias("nb_label")))
         step = (labels.join(nb, labels["id"] == nb["src"], "left")
@@ -36,4 +34,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         labels = jumped
         if changed == 0:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
