@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from petaspark.llm.jaccard_join import similar_groups
+from petaspark.llm.mixing import mix_report
 from petaspark.llm.quality import quality_report
 from petaspark.session import ensure_checkpoint_dir
 from petaspark.sources.tables import read_table
@@ -21,3 +22,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 85 percent."""
     return similar_groups(read_table(spark, data_dir, "documents"), width=4, threshold=Fraction(85, 100))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix with the sources' target weights takes of every document."""
+    ensure_checkpoint_dir(spark)
+    return mix_report(read_table(spark, data_dir, "documents"))
