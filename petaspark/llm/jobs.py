@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petaspark.llm.jaccard_join import similar_groups
 from petaspark.llm.mixing import mix_report
 from petaspark.llm.quality import quality_report
+from petaspark.llm.url_filter import RULES, judge_urls
 from petaspark.session import ensure_checkpoint_dir
 from petaspark.sources.tables import read_table
 
@@ -28,3 +29,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix with the sources' target weights takes of every document."""
     ensure_checkpoint_dir(spark)
     return mix_report(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crawled pages the site rules allow."""
+    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
