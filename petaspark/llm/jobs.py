@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 
 from petaspark.llm.jaccard_join import similar_groups
+from petaspark.llm.license_scan import scan_licenses
 from petaspark.llm.mixing import mix_report
 from petaspark.llm.quality import quality_report
 from petaspark.llm.url_filter import RULES, judge_urls
@@ -35,3 +36,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which crawled pages the site rules allow."""
     rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
