@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petaspark.llm.jaccard_join import similar_groups
 from petaspark.llm.license_scan import scan_licenses
 from petaspark.llm.mixing import mix_report
+from petaspark.llm.packing import pack_documents
 from petaspark.llm.quality import quality_report
 from petaspark.llm.url_filter import RULES, judge_urls
 from petaspark.session import ensure_checkpoint_dir
@@ -41,3 +42,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's tokens packed into training sequences."""
+    ensure_checkpoint_dir(spark)
+    return pack_documents(read_table(spark, data_dir, "documents"))
