@@ -11,6 +11,7 @@ from petaspark.llm.license_scan import scan_licenses
 from petaspark.llm.mixing import mix_report
 from petaspark.llm.packing import pack_documents
 from petaspark.llm.quality import quality_report
+from petaspark.llm.secret_scan import secret_report
 from petaspark.llm.url_filter import RULES, judge_urls
 from petaspark.session import ensure_checkpoint_dir
 from petaspark.sources.tables import read_table
@@ -48,3 +49,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens packed into training sequences."""
     ensure_checkpoint_dir(spark)
     return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets and their places in every document."""
+    return secret_report(read_table(spark, data_dir, "documents"))
