@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from petaspark.llm.jaccard_join import similar_groups
 from petaspark.llm.license_scan import scan_licenses
 from petaspark.llm.mixing import mix_report
+from petaspark.llm.neighbours import nearest_neighbours
 from petaspark.llm.packing import pack_documents
 from petaspark.llm.quality import quality_report
 from petaspark.llm.secret_scan import secret_report
@@ -54,3 +55,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets and their places in every document."""
     return secret_report(read_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
