@@ -13,6 +13,7 @@ from petaspark.llm.neighbours import nearest_neighbours
 from petaspark.llm.packing import pack_documents
 from petaspark.llm.quality import quality_report
 from petaspark.llm.secret_scan import secret_report
+from petaspark.llm.token_counts import count_tokens, read_vocabulary
 from petaspark.llm.url_filter import RULES, judge_urls
 from petaspark.session import ensure_checkpoint_dir
 from petaspark.sources.tables import read_table
@@ -60,3 +61,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth embedding."""
     return nearest_neighbours(read_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tokens every document has."""
+    return count_tokens(read_table(spark, data_dir, "documents"), read_vocabulary())
