@@ -9,9 +9,9 @@ The global n-gram order is the order of 64-bit shingle hashes.  It is cut into f
 * To check them.  Each coarse fragment's overlap is counted on its own and summed per pair, so no
   row carries a whole set of a very long document.
 
-Equal sets are one node.  In a fragment that many nodes share, each is first compared with the
-smallest only; pairs that these links leave in different groups are then compared exhaustively.
-So no link between groups is lost, and a group of near copies does not expand into all pairs.
+Equal sets are one node.  Of the nodes that share a fragment, each is first compared only with the
+one that shares most, which connects most groups of near copies at once.  Only pairs that are in
+different groups then are compared exhaustively, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -39,8 +39,16 @@ def set_node(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def fragment_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Hashes of the set's fragments: any two linked sets have at least one in common.
+def most_differing(sizes: int, threshold: Fraction) -> int:
+    """Shingles in which two linked sets differ at most, from the sum of their sizes."""
+    return int(sizes * (1 - threshold) / (1 + threshold))
+
+
+def fragment_keys(shingles: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, int]:
+    """Hashes of the set's fragments, and how many the cut with the fewest has.
+
+    Two linked sets have at least that many in common, less the shingles in which they differ, and
+    always one.
 
     Linked sets of sizes a <= b differ in at most (a + b)(1 - t)/(1 + t) shingles and fulfil
     a >= t b, so the smaller one also takes the fragments of the next class if a partner may lie
@@ -52,7 +60,7 @@ def fragment_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         if size_class > own and n < threshold * int(SIZE_STEPS[own]):
             continue
         largest = int(SIZE_STEPS[size_class]) - 1
-        differing = int(2 * largest * (1 - threshold) / (1 + threshold))
+        differing = most_differing(2 * largest, threshold)
         fragments = np.uint64(max(1, (differing + 1) * 5 // 4))
         order, cut = 0, shingles
         while True:
@@ -64,30 +72,56 @@ def fragment_keys(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
                 break
             order += 1
             cut = np.sort(mixed(shingles + np.uint64(order)))
-    return np.concatenate(keys).view(np.int64)
+    return np.concatenate(keys).view(np.int64), min(map(len, keys))
 
 
 def shingle_nodes(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``doc_id, node, n_shingles, keys`` of every document; node and keys are null without words.
+    """``doc_id, node, n_shingles, fragments, keys`` of every document; node is null without words.
 
     Within a task only the first of equal sets carries keys, so exact copies are not shuffled.
     """
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            node, size, keys = [], [], []
+            rows = []
             for text in utf8_texts(batch["text"]):
                 shingles = shingle_set(text, width)
-                size.append(len(shingles))
-                node.append(set_node(shingles) if len(shingles) else None)
-                keys.append(None if node[-1] in seen or not len(shingles) else fragment_keys(shingles, threshold))
-                seen.add(node[-1])
-            yield pa.record_batch([batch["doc_id"], pa.array(node, pa.int64()), pa.array(size, pa.int64()),
-                                   pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "node", "n_shingles", "keys"])
+                node, fragments, keys = set_node(shingles) if len(shingles) else None, None, None
+                if len(shingles) and node not in seen:
+                    keys, fragments = fragment_keys(shingles, threshold)
+                    seen.add(node)
+                rows.append((node, len(shingles), fragments, keys))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            yield pa.record_batch([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                                  ["doc_id", "node", "n_shingles", "fragments", "keys"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        nodes, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, node long, n_shingles long, keys array<long>")
+        nodes, f"doc_id {doc_id}, node long, n_shingles long, fragments long, keys array<long>")
+
+
+def selective_keys(nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """``key, node, size`` of the fragments that ``size`` > 1 nodes share and that can decide a pair.
+
+    Two linked nodes have ``required`` fragments in common or more.  So each can leave out one less
+    than that of its most frequent ones, and a common one is still left.  Fragments of passages
+    that many documents share are the first to go.
+    """
+    differing = F.floor(F.col("n_shingles") * (1 / threshold - 1).numerator / (1 / threshold - 1).denominator)
+    spread = (nodes.where("keys is not null")
+              .select("node", F.greatest(F.col("fragments") - differing, F.lit(1)).alias("required"), F.explode("keys").alias("key")))
+    shared = spread.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1").distinct()
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "key"))
+    return shared.withColumn("place", place).where("place >= required").select("key", "node", "size")
+
+
+def sized_pairs(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The distinct ``pairs(src, dst)`` whose sizes allow a link."""
+    sizes = nodes.where("keys is not null").groupBy("node").agg(F.first("n_shingles").alias("n"))
+    sized = pairs.distinct().join(sizes.toDF("src", "n1"), "src").join(sizes.toDF("dst", "n2"), "dst")
+    return sized.where(F.least("n1", "n2") * threshold.denominator >= F.greatest("n1", "n2") * threshold.numerator).select("src", "dst")
 
 
 def coarse_fragments(documents: DataFrame, width: int) -> DataFrame:
@@ -118,7 +152,7 @@ def linked_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     holders = nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     texts = documents.join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
-    parts = coarse_fragments(texts, width).dropDuplicates(["node", "part"]).checkpoint()
+    parts = coarse_fragments(texts, width).checkpoint()
     left = parts.select(F.col("node").alias("src"), F.col("size").alias("src_size"), "part",
                         F.col("shingles").alias("src_shingles"))
     right = parts.select(F.col("node").alias("dst"), F.col("size").alias("dst_size"), "part",
@@ -131,6 +165,10 @@ def linked_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width
     return overlap.where(F.col("shared") * threshold.denominator >= union * threshold.numerator).select("src", "dst")
 
 
+def ordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"))
+
+
 def groups_of(links: DataFrame) -> DataFrame:
     """``node, label`` of every node that has a link; equal labels mean connected."""
     ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
@@ -154,23 +192,21 @@ def similar_groups(documents: DataFrame, width: int = 5, threshold: Fraction = F
     shingle_nodes(documents, width, threshold).write.parquet(path)
     nodes = spark.read.parquet(path)
 
-    by_key = Window.partitionBy("key").orderBy("node")
-    shared = (nodes.where("keys is not null").select("node", F.explode("keys").alias("key"))
-              .withColumn("first", F.first("node").over(by_key)).where("node != first").distinct().checkpoint())
-    tried = shared.select(F.col("first").alias("src"), F.col("node").alias("dst")).distinct().checkpoint()
+    keys = selective_keys(nodes, threshold)
+    members = keys.withColumn("weight", F.sum("size").over(Window.partitionBy("node"))).drop("size").checkpoint()
+    hubs = members.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    tried = sized_pairs(ordered_pairs(members.join(hubs, "key").where("node != hub"), "node", "hub"), nodes, threshold).checkpoint()
     links = linked_pairs(tried, nodes, documents, width, threshold).checkpoint()
     labels = groups_of(links)
 
-    members = (shared.select("key", F.explode(F.array("node", "first")).alias("node")).distinct()
-               .join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    apart = members.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    open_members = members.join(apart.select("key"), "key", "left_semi").checkpoint()
-    others = open_members.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
-    untried = (open_members.join(others, "key").where("label < other_label")
-               .select(F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst")).distinct()
-               .join(tried, ["src", "dst"], "left_anti").checkpoint())
-    if not untried.isEmpty():
-        links = links.union(linked_pairs(untried, nodes, documents, width, threshold)).checkpoint()
+    labelled = members.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
+    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
+    left = labelled.join(apart.select("key"), "key", "left_semi").checkpoint()
+    right = left.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
+    rest = ordered_pairs(left.join(right, "key").where("label < other_label"), "node", "other")
+    rest = sized_pairs(rest, nodes, threshold).join(tried, ["src", "dst"], "left_anti").checkpoint()
+    if not rest.isEmpty():
+        links = links.union(linked_pairs(rest, nodes, documents, width, threshold)).checkpoint()
         labels = groups_of(links)
 
     labelled = nodes.select("doc_id", "node", "n_shingles").join(labels, "node", "left")
