@@ -32,6 +32,8 @@ from petaspark.session import work_dir
 SIZE_STEPS = np.unique(np.floor(1.5 ** np.arange(100)).astype(object)).astype(np.float64)
 LEAST_THRESHOLD = Fraction(7, 10)
 COARSE_BITS = 3
+#: Document identifiers that may be broadcast at once.
+BROADCAST_IDS = 1_000_000
 
 
 def set_node(shingles: np.ndarray) -> int:
@@ -150,8 +152,10 @@ def linked_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width
                  threshold: Fraction) -> DataFrame:
     """Those of the distinct ``pairs(src, dst)`` of nodes whose similarity reaches the threshold."""
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    holders = nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = documents.join(holders.select("doc_id").distinct(), "doc_id", "left_semi")
+    holders = (nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
+               .select("doc_id").distinct().checkpoint())
+    small = holders.count() <= BROADCAST_IDS  # else the texts are shuffled to the identifiers
+    texts = documents.join(F.broadcast(holders) if small else holders, "doc_id", "left_semi")
     parts = coarse_fragments(texts, width).checkpoint()
     left = parts.select(F.col("node").alias("src"), F.col("size").alias("src_size"), "part",
                         F.col("shingles").alias("src_shingles"))
