@@ -374,14 +374,14 @@ def drop_staging_columns(spark, data_dir):
 def backfill_admin_names(spark, data_dir):
     t = _tables(spark, data_dir)
     res = FD.report_feed_load(t["laporan"], t["relawan"], t["organisasi"], t["gazetteer"],
-                              t["village_boundaries"], None, with_ids=False)
+                              t["village_boundaries"], None, with_ids=False, need_time=False)
     return res.rows.select("id_laporan", "reported_province", "reported_regency")
 
 
 def organisation_reach(spark, data_dir):
     t = _tables(spark, data_dir)
     res = FD.report_feed_load(t["laporan"], t["relawan"], t["organisasi"], t["gazetteer"],
-                              t["village_boundaries"], None, with_ids=False)
+                              t["village_boundaries"], None, with_ids=False, need_time=False)
     return VL.organisation_reach(res.rows)
 
 
@@ -485,15 +485,19 @@ def unified_target_load(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
                                   work_dir(spark, "snapshots"), run_date)
 
 
-def incremental_refresh(spark, data_dir):
+def incremental_refresh(spark, data_dir, target: str | None = None, checkpoint: str | None = None):
+    """Publish what is new since the last run with the same ``target`` and ``checkpoint`` folders.
+
+    Without them the run starts from nothing, in new folders.
+    """
     t = _tables(spark, data_dir)
-    target = work_dir(spark, "refresh")
-    ckpt = work_dir(spark, "refresh-checkpoints")
+    target = target or work_dir(spark, "refresh")
+    ckpt = checkpoint or work_dir(spark, "refresh-checkpoints")
     base = t["stored_activities"]
-    RF.refresh_reports(spark, RF.table_stream(spark, data_dir, "laporan.parquet"), t["relawan"],
+    RF.refresh_reports(spark, RF.table_stream(spark, data_dir, "laporan"), t["relawan"],
                        t["organisasi"], t["gazetteer"], t["village_boundaries"], base, target,
                        f"{ckpt}/reports")
-    RF.refresh_api(spark, RF.table_stream(spark, data_dir, "api_pages.parquet"), t["gazetteer"],
+    RF.refresh_api(spark, RF.table_stream(spark, data_dir, "api_pages"), t["gazetteer"],
                    t["village_boundaries"], base, target, f"{ckpt}/api")
     return RF.added_rows(spark, target)
 
@@ -599,13 +603,13 @@ def village_from_address_model(spark, data_dir):
 
 
 def stream_district_counts(spark, data_dir):
-    stream = RF.table_stream(spark, data_dir, "stored_activities.parquet")
+    stream = RF.table_stream(spark, data_dir, "stored_activities")
     out = work_dir(spark, "district-counts")
     return SC_COUNTS.run_district_counts(spark, stream, f"{out}/result", f"{out}/checkpoint")
 
 
 def stream_hourly_windows(spark, data_dir):
-    stream = RF.table_stream(spark, data_dir, "laporan.parquet")
+    stream = RF.table_stream(spark, data_dir, "laporan")
     out = work_dir(spark, "hourly-windows")
     return SC_COUNTS.run_hourly_windows(spark, stream, f"{out}/result", f"{out}/checkpoint")
 

@@ -43,19 +43,6 @@ def village_features(villages: DataFrame) -> DataFrame:
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's parallelism when it arrives in fewer partitions.
-
-    Containment tests cost far more per row than reading the row, so a small input that comes
-    in one file split (or one coalesced shuffle partition) would otherwise run on one core.
-    Inputs that already have enough partitions are left as they are.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def _cell(v: Column, cell_size: float) -> Column:
     return F.floor(v / F.lit(cell_size)).cast("bigint")
 
@@ -119,7 +106,7 @@ def locate_points(points: DataFrame, features: DataFrame, x: str = "lon", y: str
     Points with a null coordinate, on an edge, in a hole or outside every feature keep nulls.
     """
     index = _index_for_join(features, attributes, cell_size, broadcast_limit)
-    joined = _join_cells(spread(points), index, x, y, cell_size)
+    joined = _join_cells(points, index, x, y, cell_size)
     # The first match is its own column, read by the next projection: selecting its fields
     # directly would repeat the containment test once per field.
     matched = joined.select(*[points[c] for c in points.columns],
@@ -136,7 +123,7 @@ def points_inside(points: DataFrame, features: DataFrame, x: str = "lon", y: str
                   broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """One row per (point, containing feature); overlaps give several rows, misses none."""
     index = _index_for_join(features, [], cell_size, broadcast_limit)
-    keyed = spread(points).withColumns({"_cx": _cell(F.col(x), cell_size),
+    keyed = points.withColumns({"_cx": _cell(F.col(x), cell_size),
                                         "_cy": _cell(F.col(y), cell_size)})
     joined = keyed.join(index, (keyed["_cx"] == index["cell_x"]) & (keyed["_cy"] == index["cell_y"]),
                         "inner")
@@ -203,7 +190,7 @@ def sample_point_in_geometry(df: DataFrame, key_cols: list[str], seed: int,
     # A generator is evaluated once per row and Catalyst does not inline through it, so the
     # chosen part, its box and the edge arrays become plain columns instead of being recomputed
     # inside every lambda.
-    staged = spread(df).select("*", F.inline(F.array(F.struct(
+    staged = df.select("*", F.inline(F.array(F.struct(
         F.when(total > 0, F.get(layout["edges"], chosen)).alias("_part"),
         F.when(total > 0, F.get(layout["boxes"], chosen)).alias("_pb"),
         layout["edges"].alias("_edges")))))

@@ -79,11 +79,12 @@ def _finish_located(df: DataFrame, backfill: bool) -> DataFrame:
 
 def report_feed_load(laporan: DataFrame, relawan: DataFrame, organisasi: DataFrame,
                      gazetteer: DataFrame, villages: DataFrame, stored: DataFrame | None,
-                     key_to_second: bool = False, with_ids: bool = True,
+                     key_to_second: bool = False, with_ids: bool = True, need_time: bool = True,
                      cell_size: float = SP.DEFAULT_CELL_SIZE) -> FeedResult:
     """New approved reports, geocoded from their address, placed in villages, with ids.
 
     With ``stored`` None every approved report counts as new; ``with_ids`` False skips ids.
+    Reports without a time are rejected unless ``need_time`` is False; ids need the time.
     """
     approved = approved_report_rows(laporan, relawan, organisasi)
     new = approved if stored is None else new_by_timestamp(
@@ -92,7 +93,7 @@ def report_feed_load(laporan: DataFrame, relawan: DataFrame, organisasi: DataFra
     parsed = parse_coordinates(F.col("coord"))
     geo = geo.withColumn("_p", parsed)
     good, rejects = _split(geo, _geocode_reject(F.col("alamat"), F.col("coord"), F.col("_p"),
-                                                F.col("created_at")),
+                                                F.col("created_at") if need_time else F.lit(True)),
                            "laporan", F.col("id_laporan"))
     pts = good.select(
         "id_laporan", F.col("created_at").alias("activity_ts"), "candidate",

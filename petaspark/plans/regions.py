@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from petaspark.operators.graph import connected_components
 
 SITE_CELL = 0.05
-SITE_MIN_POINTS = 3
 
 
 def _edge_keys(villages: DataFrame) -> DataFrame:
@@ -39,19 +38,17 @@ def active_village_regions(villages: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("id").alias("feature_pos"), F.col("component").alias("region"), "size")
 
 
-def posko_site_clusters(stored: DataFrame, cell: float = SITE_CELL,
-                        min_points: int = SITE_MIN_POINTS) -> DataFrame:
-    """Dense grid cells per province, joined into sites where they touch (8-neighbourhood).
+def posko_site_clusters(stored: DataFrame, cell: float = SITE_CELL) -> DataFrame:
+    """Grid cells with activity per province, joined into sites where they touch (8-neighbourhood).
 
     Points are first aggregated to cells (partial aggregation), so a hot area is a few cell rows;
-    the graph then holds only dense cells, bounded by the area covered.
+    the graph then holds only cells, bounded by the area covered.
     """
     pts = stored.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()
                        & F.col("province_code").isNotNull())
     cells = (pts.groupBy("province_code", F.floor(F.col("lon") / cell).cast("bigint").alias("cx"),
                          F.floor(F.col("lat") / cell).cast("bigint").alias("cy"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum("lon").alias("sx"), F.sum("lat").alias("sy"))
-             .where(F.col("n") >= min_points)
              .withColumn("id", F.xxhash64("province_code", "cx", "cy")))
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)])

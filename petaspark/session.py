@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keep small but CPU-heavy shuffles (spatial tests per row) spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
+    # Split small files too, as work on a row costs far more than reading it.
+    "spark.sql.files.openCostInBytes": "256KB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from petaspark import jobs
 from petaspark import schema as SC
+from petaspark.plans import feeds as FD
 from petaspark.plans import unified as UN
 from petaspark.session import work_dir
 from petaspark.sinks import publish as PB
@@ -69,10 +70,10 @@ def test_refresh_replay_adds_nothing_and_matches_batch_feeds(spark, sf0001):
     base = t["stored_activities"]
 
     def run():
-        RF.refresh_reports(spark, RF.table_stream(spark, sf0001, "laporan.parquet"), t["relawan"],
+        RF.refresh_reports(spark, RF.table_stream(spark, sf0001, "laporan"), t["relawan"],
                            t["organisasi"], t["gazetteer"], t["village_boundaries"], base, target,
                            f"{ckpt}/reports")
-        RF.refresh_api(spark, RF.table_stream(spark, sf0001, "api_pages.parquet"), t["gazetteer"],
+        RF.refresh_api(spark, RF.table_stream(spark, sf0001, "api_pages"), t["gazetteer"],
                        t["village_boundaries"], base, target, f"{ckpt}/api")
     run()
     first = RF.added_rows(spark, target)
@@ -100,9 +101,9 @@ def test_unified_load_rerun_appends_nothing(spark, sf0001):
 
 def test_stream_counts_restart(spark, sf0001):
     out = work_dir(spark, "t-counts")
-    stream = RF.table_stream(spark, sf0001, "stored_activities.parquet")
+    stream = RF.table_stream(spark, sf0001, "stored_activities")
     a = CT.run_district_counts(spark, stream, f"{out}/r", f"{out}/c")
-    b = CT.run_district_counts(spark, RF.table_stream(spark, sf0001, "stored_activities.parquet"),
+    b = CT.run_district_counts(spark, RF.table_stream(spark, sf0001, "stored_activities"),
                                f"{out}/r", f"{out}/c")
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     stored = jobs._t(spark, sf0001, "stored_activities").where(F.col("district_code").isNotNull())
@@ -121,3 +122,25 @@ def test_reject_ledger_accounts_for_every_report(spark, sf0001):
                             "activity_ts", to_second=False)
     assert rows.count() + ledger.count() == kept.count()
     assert ledger.select("row_key").distinct().count() == ledger.count()
+
+
+def test_stream_reads_folder_tables_and_goes_on_with_new_files(spark, tmp_path):
+    rows = "district_code string, activity_ts timestamp"
+    table = str(tmp_path / "stored_activities.parquet")
+    add = lambda codes: spark.createDataFrame([(c, None) for c in codes], rows).coalesce(1).write.mode("append").parquet(table)
+    counts = lambda: {r.district_code: r.n for r in CT.run_district_counts(
+        spark, RF.table_stream(spark, str(tmp_path), "stored_activities"), str(tmp_path / "out"), str(tmp_path / "state")).collect()}
+    add("aab")
+    add("a")
+    assert counts() == {"a": 3, "b": 1}
+    add("bc")
+    assert counts() == {"a": 3, "b": 2, "c": 1}
+
+
+def test_reports_without_a_time_get_area_names(spark, sf0001):
+    tables = {n: jobs._t(spark, sf0001, n) for n in jobs.TABLES}
+    untimed = tables["laporan"].withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    args = (tables["relawan"], tables["organisasi"], tables["gazetteer"], tables["village_boundaries"], None)
+    timed = FD.report_feed_load(tables["laporan"], *args, with_ids=False).rows.count()
+    assert FD.report_feed_load(untimed, *args, with_ids=False, need_time=False).rows.count() == timed > 0
+    assert FD.report_feed_load(untimed, *args, with_ids=False).rows.count() == 0
