@@ -127,17 +127,18 @@ def sized_pairs(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> Data
 
 
 def coarse_fragments(documents: DataFrame, width: int) -> DataFrame:
-    """``node, size, part, shingles``: every document's set in up to eight parts of the global order."""
+    """``node, size, part, shingles``: each set in up to eight parts of the global order, once a task."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             rows = []
             for text in utf8_texts(batch["text"]):
                 shingles = shingle_set(text, width)
-                if len(shingles):
+                if len(shingles) and (node := set_node(shingles)) not in seen:
+                    seen.add(node)
                     part = (shingles >> np.uint64(64 - COARSE_BITS)).astype(np.int64)
                     starts = np.flatnonzero(np.diff(part, prepend=-1))
-                    node = set_node(shingles)
                     rows += [(node, len(shingles), int(p), s.view(np.int64))
                              for p, s in zip(part[starts], np.split(shingles, starts[1:]), strict=True)]
             columns = zip(*rows, strict=True) if rows else [[]] * 4
@@ -148,6 +149,19 @@ def coarse_fragments(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("text").mapInArrow(parts, "node long, size long, part int, shingles array<long>")
 
 
+def one_set_each(parts: DataFrame) -> DataFrame:
+    """The checkpointed ``parts(node, task, ...)`` of the first task that made each node.
+
+    Rows that share a ``doc_id`` can bring a node's set from several tasks; counted more than once,
+    its overlaps would add up to links that do not exist.  Only the nodes are shuffled for this.
+    """
+    repeated = (parts.groupBy("node").agg(F.min("task").alias("first"), F.max("task").alias("last"))
+                .where("first < last").select("node", "first").checkpoint())
+    small = repeated.count() <= BROADCAST_IDS
+    return (parts.join(F.broadcast(repeated) if small else repeated, "node", "left")
+            .where("first is null or task = first").drop("first", "task"))
+
+
 def linked_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int,
                  threshold: Fraction) -> DataFrame:
     """Those of the distinct ``pairs(src, dst)`` of nodes whose similarity reaches the threshold."""
@@ -156,7 +170,7 @@ def linked_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width
                .select("doc_id").distinct().checkpoint())
     small = holders.count() <= BROADCAST_IDS  # else the texts are shuffled to the identifiers
     texts = documents.join(F.broadcast(holders) if small else holders, "doc_id", "left_semi")
-    parts = coarse_fragments(texts, width).checkpoint()
+    parts = one_set_each(coarse_fragments(texts, width).withColumn("task", F.spark_partition_id()).checkpoint())
     left = parts.select(F.col("node").alias("src"), F.col("size").alias("src_size"), "part",
                         F.col("shingles").alias("src_shingles"))
     right = parts.select(F.col("node").alias("dst"), F.col("size").alias("dst_size"), "part",
