@@ -17,6 +17,7 @@ from petaspark.operators.sheet import join_names
 from petaspark.operators.survey import coalesce_address, survey_rows_aligned
 from petaspark.plans.near_duplicates import (description_shingles, description_words,
                                              near_duplicate_reports)
+from petaspark.plans.quality import village_name_mentions
 from petaspark.session import work_dir
 from petaspark.sinks import publish as PB
 from petaspark.sinks.snapshot import read_snapshot, write_snapshot
@@ -276,3 +277,10 @@ def test_snapshot_rerun_replaces_only_its_partitions(spark):
     d2 = read_snapshot(spark, path, ACTIVITY_SCHEMA, dt.date(2024, 1, 2), "stage")
     assert d1.count() == 2
     assert d2.count() == 1
+
+
+def test_village_names_with_hyphens_are_found(spark):
+    names = spark.createDataFrame([(1, "v1", "Air-Hitam Barat"), (2, "v2", "Sukamaju")], "feature_pos long, kdepum string, wadmkd string")
+    villages = names.selectExpr("*", "'' AS kdcpum", "'' AS wadmkc", "'' AS wadmkk")
+    texts = spark.createDataFrame([("Jalan Air-Hitam Barat 5",)], "address string")
+    assert [r.kdepum for r in village_name_mentions(texts, "address", "address", villages).collect()] == ["v1"]
