@@ -20,10 +20,10 @@ from collections.abc import Iterator
 from heapq import nsmallest
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
+from xxhash import xxh3_64_intdigest
 
 from petaspark.llm.text import utf8_texts
 
@@ -35,6 +35,8 @@ FORM_RATIO = 10
 GRAM, PREFIX = 2, 3
 #: An edit adds so many grams; if they equal the prefix's last one, the place of another such one moves by that.
 ADDED = 2
+#: Added to the rank of a prefix's last gram in rows of grams that are no pivots; there are fewer grams.
+NO_PIVOT = 2 ** 30
 #: Runs of letters long enough for a word, once A-Z are taken as a-z.
 WORD = re.compile(f"[a-zÀ-ÿ]{{{LEAST_LENGTH},}}")
 
@@ -82,17 +84,20 @@ def choose_pivots(grams: list[tuple[int, int]]) -> set[int]:
     return set(best[1:])
 
 
-def equal_parts(word: str, start: int) -> Iterator[tuple]:
-    """What a word one edit away would share with this one if it has the gram at ``start`` too.
+def equal_parts(word: str, start: int) -> list[int]:
+    """Hashes of what a word one edit away would share with this one if it has the gram at ``start`` too.
 
-    The shorter of the two rests beyond the gram, of which one half is equal, has this one's length or one less.
+    Beyond the gram, the shorter of the two goes on for as many letters as this one or one less, and one half of them is equal.
     """
-    for side, text, before in ((0, word, start), (1, word[::-1], len(word) - GRAM - start)):
-        gram_end = before + GRAM
-        for shorter in range(max(len(word) - gram_end - 1, 0), len(word) - gram_end + 1):
+    keys = []
+    for side, text, before in (("a", word, start), ("b", word[::-1], len(word) - GRAM - start)):
+        end = before + GRAM
+        beyond = len(word) - end
+        for shorter in (beyond, beyond - 1) if beyond else (0,):
             half = shorter // 2
-            yield side, before, shorter, text[:gram_end + half], ""
-            yield side, before, shorter, text[:gram_end], text[len(text) - (shorter - half):]
+            keys.append(xxh3_64_intdigest(f"{side}{before},{shorter},{text[:end + half]}") - 2 ** 63)
+            keys.append(xxh3_64_intdigest(f"{side}{before},{shorter},{text[:end]},{text[end + beyond - shorter + half:]}") - 2 ** 63)
+    return keys
 
 
 def odd_letters(word: str) -> int:
@@ -121,25 +126,26 @@ def verified(words: pa.Array, others: pa.Array) -> pa.Array:
 def near_words(words: DataFrame) -> DataFrame:
     """``word, near, near_n``: every pair of words exactly one edit apart, in both directions."""
     ranks = gram_ranks(words)
-    fields = {"key": pa.int64(), "word": pa.string(), "n": pa.int64(), "last": pa.int32(), "letters": pa.int64(), "pivot": pa.bool_()}
+    fields = {"word": pa.string(), "n": pa.int64(), "letters": pa.int64(), "reach": pa.int32(), "keys": pa.list_(pa.int64())}
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for word, n in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 grams = nsmallest(PREFIX + ADDED, ((ranks[word[i:i + GRAM]], i) for i in range(len(word) - 1)))
-                last = grams[PREFIX - 1][0]
-                letters = odd_letters(word)
+                last, letters = grams[PREFIX - 1][0], odd_letters(word)
                 pivots = choose_pivots([(start, rank) for rank, start in grams[:PREFIX]])
-                for start in [start for rank, start in grams if rank <= last]:
-                    for parts in equal_parts(word, start):
-                        rows.append((xxhash.xxh3_64_intdigest(repr(parts)) - 2 ** 63, word, n, last, letters, start in pivots))
+                rows += [(word, n, letters, last if start in pivots else last + NO_PIVOT, equal_parts(word, start))
+                         for rank, start in grams if rank <= last]
             yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), fields.values())], list(fields))
 
-    grams = words.mapInArrow(index, "key long, word string, n long, last int, letters long, pivot boolean")
-    pivots = grams.where("pivot").select("key", *(F.col(c).alias(f"near_{c}") for c in ("word", "n", "last", "letters")))
-    pairs = (grams.drop("pivot").join(pivots, "key")
-             .where((F.col("near_last") <= F.col("last")) & (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2)
+    grams = (words.mapInArrow(index, "word string, n long, letters long, reach int, keys array<long>")
+             .select("word", "n", "letters", "reach", F.explode("keys").alias("key")).repartition("key"))
+    pivots = grams.select("key", *(F.col(c).alias(f"near_{c}") for c in ("word", "n", "letters", "reach")))
+    # No filter tells the pivots from the other grams, so that both sides of the join read the same shuffle.
+    pairs = (grams.join(pivots, "key")
+             .where((F.col("near_reach") <= F.col("reach") % NO_PIVOT)
+                    & (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2)
                     & (F.col("word") != F.col("near_word"))).where(verified("word", "near_word")))
     both = F.array(F.struct("word", F.col("near_word").alias("near"), "near_n"),
                    F.struct(F.col("near_word").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
