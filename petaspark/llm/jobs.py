@@ -6,6 +6,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from petaspark.llm.decontamination import contamination_report
 from petaspark.llm.jaccard_join import similar_groups
 from petaspark.llm.license_scan import scan_licenses
 from petaspark.llm.mixing import mix_report
@@ -66,3 +67,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tokens every document has."""
     return count_tokens(read_table(spark, data_dir, "documents"), read_vocabulary())
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark's items."""
+    ensure_checkpoint_dir(spark)
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
