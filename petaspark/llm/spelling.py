@@ -143,10 +143,10 @@ def near_words(words: DataFrame) -> DataFrame:
              .select("word", "n", "letters", "reach", F.explode("keys").alias("key")).repartition("key"))
     pivots = grams.select("key", *(F.col(c).alias(f"near_{c}") for c in ("word", "n", "letters", "reach")))
     # No filter tells the pivots from the other grams, so that both sides of the join read the same shuffle.
+    last = F.col("reach") % NO_PIVOT
+    first = (F.col("near_reach") < last) | (F.col("near_reach") == last) & (F.col("near_word") < F.col("word"))
     pairs = (grams.join(pivots, "key")
-             .where((F.col("near_reach") <= F.col("reach") % NO_PIVOT)
-                    & (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2)
-                    & (F.col("word") != F.col("near_word"))).where(verified("word", "near_word")))
+             .where(first & (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2)).where(verified("word", "near_word")))
     both = F.array(F.struct("word", F.col("near_word").alias("near"), "near_n"),
                    F.struct(F.col("near_word").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
     return pairs.select(F.inline(both)).repartition("word").distinct()
