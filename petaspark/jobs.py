@@ -47,7 +47,8 @@ from petaspark.sinks import publish as PB
 from petaspark.sinks.snapshot import read_snapshot, write_snapshot
 from petaspark.sources.api import api_records as api_records_of
 from petaspark.sources.api import unreadable_pages
-from petaspark.sources.tables import read_table
+from petaspark.sources.boundaries import read_boundary_release
+from petaspark.sources.tables import read_table, table_path
 from petaspark.streaming import counts as SC_COUNTS
 from petaspark.streaming import refresh as RF
 
@@ -340,6 +341,22 @@ def boundary_layer_prepare(spark, data_dir):
     return spark.read.parquet(path)
 
 
+def _boundary_release(spark, data_dir) -> DataFrame:
+    path = work_dir(spark, "boundary-release")
+    read_boundary_release(_t(spark, data_dir, "boundary_files")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def boundary_release_ingest(spark, data_dir):
+    """The features of a new release of the village layer, read from its GeoJSON files."""
+    return _boundary_release(spark, data_dir).where("problem is null").drop("problem")
+
+
+def boundary_release_problems(spark, data_dir):
+    """Unreadable files and skipped features of the new release, with the reason."""
+    return _boundary_release(spark, data_dir).where("problem is not null").select("file_path", "feature_no", "problem")
+
+
 def village_code_lookup(spark, data_dir):
     """The official village-code hierarchy as a dimension, derived from the village layer."""
     v = _t(spark, data_dir, "village_boundaries")
@@ -430,13 +447,13 @@ def survey_feed_load(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
     t = _tables(spark, data_dir)
     res = FD.survey_feed_load(t["survey_cells"], t["gazetteer"], t["village_boundaries"],
                               t["stored_activities"])
-    return _snapshot_and_read_back(spark, res.rows, run_date, "survey_rows", SC.ACTIVITY_COLUMNS)
+    return _snapshot_and_read_back(spark, res.rows, run_date, "survey", SC.ACTIVITY_COLUMNS)
 
 
 def sheet_feed_locate(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
     t = _tables(spark, data_dir)
     res = FD.sheet_feed_locate(t["activity_sheet"], t["village_boundaries"], t["admin_boundaries"])
-    return _snapshot_and_read_back(spark, res.rows, run_date, "sheet_rows", SC.SHEET_COLUMNS)
+    return _snapshot_and_read_back(spark, res.rows, run_date, "sheet", SC.SHEET_COLUMNS)
 
 
 def union_feeds(spark, data_dir):
@@ -455,28 +472,26 @@ def reject_ledger(spark, data_dir):
 
 
 def dated_snapshot_export(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE,
-                          stage: str = "all_feeds"):
-    t = _tables(spark, data_dir)
-    rows = UN.all_feeds(spark, t, t["stored_activities"])
-    path = work_dir(spark, "snapshots")
-    write_snapshot(rows, path, run_date, stage)
-    out = read_snapshot(spark, path, SC.ACTIVITY_SCHEMA, run_date, stage)
-    return out.select(*SC.ACTIVITY_COLUMNS, "run_date", "stage")
+                          stage: str = "all_feeds", path: str | None = None):
+    """Write one stage's rows as the snapshot of ``run_date`` below ``path`` and return it read back."""
+    t, path = _tables(spark, data_dir), path or work_dir(spark, "snapshots")
+    UN.write_stage(t, t["stored_activities"], path, run_date, stage)
+    return read_snapshot(spark, path, SC.ACTIVITY_SCHEMA, run_date, stage)
 
 
 def _seeded_target(spark, data_dir) -> str:
     target = work_dir(spark, "target")
-    PB.seed_target(_t(spark, data_dir, "stored_activities"), target)
+    PB.adopt_table(spark, target, table_path(data_dir, "stored_activities"))
     return target
 
 
 def atomic_batch_publish(spark, data_dir, batch_id: str = "republish"):
-    """Publish the stored rows as a batch to a copy of the target, twice; returns the target."""
+    """Publish the stored rows as a batch beside the stored table, twice; returns the target."""
     target = _seeded_target(spark, data_dir)
     batch = _t(spark, data_dir, "stored_activities")
     PB.publish_batch(batch, target, batch_id)
     PB.publish_batch(batch, target, batch_id)
-    return PB.read_target(spark, target).select(SC.TARGET_COLUMNS)
+    return PB.read_target(spark, target)
 
 
 def unified_target_load(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
@@ -485,29 +500,47 @@ def unified_target_load(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
                                   work_dir(spark, "snapshots"), run_date)
 
 
-def incremental_refresh(spark, data_dir, target: str | None = None, checkpoint: str | None = None):
-    """Publish what is new since the last run with the same ``target`` and ``checkpoint`` folders.
+def daily_full_run(spark, data_dir, place: str | None = None, run_date: dt.date = DEFAULT_RUN_DATE):
+    """One day's run over all feeds, with its outputs below ``place``; returns their row counts."""
+    place = place or work_dir(spark, "daily")
+    PB.adopt_table(spark, UN.target_of(place), table_path(data_dir, "stored_activities"))
+    return UN.daily_full_run(spark, _tables(spark, data_dir), place, run_date)
 
-    Without them the run starts from nothing, in new folders.
-    """
+
+def incremental_refresh(spark, data_dir, target: str | None = None):
+    """Publish what is new since the last run with the same ``target``; without one, start a new one."""
     t = _tables(spark, data_dir)
     target = target or work_dir(spark, "refresh")
-    ckpt = checkpoint or work_dir(spark, "refresh-checkpoints")
     base = t["stored_activities"]
     RF.refresh_reports(spark, RF.table_stream(spark, data_dir, "laporan"), t["relawan"],
-                       t["organisasi"], t["gazetteer"], t["village_boundaries"], base, target,
-                       f"{ckpt}/reports")
+                       t["organisasi"], t["gazetteer"], t["village_boundaries"], base, target)
     RF.refresh_api(spark, RF.table_stream(spark, data_dir, "api_pages"), t["gazetteer"],
-                   t["village_boundaries"], base, target, f"{ckpt}/api")
+                   t["village_boundaries"], base, target)
     return RF.added_rows(spark, target)
 
 
-def gazetteer_resolve(spark, data_dir):
+def _address_status(spark, data_dir, gazetteer: DataFrame) -> DataFrame:
     addresses = (_t(spark, data_dir, "laporan").select(F.col("alamat").alias("address"))
                  .unionByName(_api(spark, data_dir).select(F.col("lokasi_spesifik").alias("address")))
                  .unionByName(_t(spark, data_dir, "survey_cells").select(
                      SV.coalesce_address(F.col("cells")).alias("address"))))
-    return GC.distinct_address_status(addresses, _t(spark, data_dir, "gazetteer"))
+    return GC.distinct_address_status(addresses, gazetteer)
+
+
+def gazetteer_resolve(spark, data_dir):
+    return _address_status(spark, data_dir, _t(spark, data_dir, "gazetteer"))
+
+
+def gazetteer_writeback(spark, data_dir, gazetteer: str | None = None):
+    """Add the outside resolver's answers to the published ``gazetteer``; returns the added rows.
+
+    Without a folder, a new gazetteer starts from the table ``gazetteer``, which stays as it is.
+    """
+    table, stored = gazetteer or work_dir(spark, "gazetteer"), _t(spark, data_dir, "gazetteer")
+    PB.adopt_table(spark, table, table_path(data_dir, "gazetteer"))
+    misses = _address_status(spark, data_dir, PB.read_target(spark, table, stored.schema)).where("not found")
+    answers = GC.usable_replies(_t(spark, data_dir, "resolver_replies"), misses)
+    return PB.insert_absent(answers.select(stored.columns), table, "address")
 
 
 # --- dashboard and audits ---------------------------------------------------------------------

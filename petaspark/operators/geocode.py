@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from petaspark.functions.coords import parse_coordinates
+
 
 def lookup_coordinates(df: DataFrame, gazetteer: DataFrame, address_col: str,
                        out_col: str = "coord") -> DataFrame:
@@ -36,3 +38,16 @@ def distinct_address_status(addresses: DataFrame, gazetteer: DataFrame) -> DataF
     g = gazetteer.select(F.col("address").alias("_g"), "coord")
     joined = counts.join(g, counts["address"] == g["_g"], "left")
     return joined.select("address", "coord", F.col("_g").isNotNull().alias("found"), "n_rows")
+
+
+def usable_replies(replies: DataFrame, misses: DataFrame) -> DataFrame:
+    """``address, coord, resolved_at``: what the outside resolver found for the ``misses(address)``.
+
+    A reply counts if it answers a miss to the letter and holds coordinates other than (0, 0).  Of several for one address
+    the latest wins, then the one with the largest id.
+    """
+    point = parse_coordinates(F.col("coord"))
+    asked = replies.join(misses.select("address").distinct(), "address", "left_semi").withColumn("_p", point)
+    found = asked.where(F.col("_p.ok") & ~((F.col("_p.lat") == 0) & (F.col("_p.lon") == 0)))
+    latest = F.max_by(F.struct("coord", "replied_at"), F.struct("replied_at", "reply_id"))
+    return found.groupBy("address").agg(latest.alias("r")).select("address", "r.coord", F.col("r.replied_at").alias("resolved_at"))

@@ -27,8 +27,17 @@ BODY_SCHEMA = T.StructType([
 ])
 
 
+#: The parser's lenient defaults would take text that is no JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
-    return pages.select("fetch_id", F.from_json("body", BODY_SCHEMA).alias("_b"))
+    """The page's body, null unless all of it is one JSON value.
+
+    The parser stops after a value and ignores what follows, so the body is read as an array's only element.
+    """
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(BODY_SCHEMA), STRICT_JSON)
+    return pages.select("fetch_id", listed.alias("_l")).select("fetch_id", F.when(F.size("_l") == 1, F.get("_l", F.lit(0))).alias("_b"))
 
 
 def api_records(pages: DataFrame) -> DataFrame:

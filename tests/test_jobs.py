@@ -64,32 +64,31 @@ def test_reference_sql_on_odd_rows(spark, odd, name):
 
 
 def test_refresh_replay_adds_nothing_and_matches_batch_feeds(spark, sf0001):
-    t = jobs._tables(spark, sf0001)
     target = work_dir(spark, "t-refresh")
-    ckpt = work_dir(spark, "t-refresh-ckpt")
-    base = t["stored_activities"]
-
-    def run():
-        RF.refresh_reports(spark, RF.table_stream(spark, sf0001, "laporan"), t["relawan"],
-                           t["organisasi"], t["gazetteer"], t["village_boundaries"], base, target,
-                           f"{ckpt}/reports")
-        RF.refresh_api(spark, RF.table_stream(spark, sf0001, "api_pages"), t["gazetteer"],
-                       t["village_boundaries"], base, target, f"{ckpt}/api")
-    run()
-    first = RF.added_rows(spark, target)
+    first = jobs.incremental_refresh(spark, sf0001, target)
     n_first = first.count()
-    run()
-    assert RF.added_rows(spark, target).count() == n_first
+    assert jobs.incremental_refresh(spark, sf0001, target).count() == n_first
     expected = jobs.report_feed_load(spark, sf0001).unionByName(jobs._api_feed(spark, sf0001).rows)
     key = ["activity_ts", "address", "source", "created_at"]
     assert sorted(map(tuple, first.select(key).collect()), key=str) == \
         sorted(map(tuple, expected.select(key).collect()), key=str)
 
 
+def test_refresh_goes_on_with_new_files(spark, sf0001, tmp_path):
+    folder, target = str(tmp_path), work_dir(spark, "t-refresh")
+    for name in jobs.TABLES:
+        if name != "laporan":
+            (tmp_path / f"{name}.parquet").symlink_to(f"{sf0001}/{name}.parquet")
+    reports = jobs._t(spark, sf0001, "laporan")
+    reports.where("id_laporan % 2 = 0").write.parquet(f"{folder}/laporan.parquet")
+    half = jobs.incremental_refresh(spark, folder, target).count()
+    reports.where("id_laporan % 2 = 1").write.mode("append").parquet(f"{folder}/laporan.parquet")
+    assert jobs.incremental_refresh(spark, folder, target).count() > half
+
+
 def test_unified_load_rerun_appends_nothing(spark, sf0001):
     t = jobs._tables(spark, sf0001)
-    target = work_dir(spark, "t-unified")
-    PB.seed_target(t["stored_activities"], target)
+    target = jobs._seeded_target(spark, sf0001)
     day = dt.date(2024, 2, 18)
     first = UN.unified_target_load(spark, t, target, work_dir(spark, "t-snap"), day)
     n_total = PB.read_target(spark, target).count()
@@ -99,6 +98,34 @@ def test_unified_load_rerun_appends_nothing(spark, sf0001):
     assert PB.read_target(spark, target).count() == n_total
 
 
+def test_daily_run_leaves_its_outputs_for_later_sessions(spark, sf0001, monkeypatch):
+    place, day, next_day = work_dir(spark, "t-daily"), dt.date(2024, 2, 18), dt.date(2024, 2, 19)
+
+    def run(date):
+        return {r.dataset: r.n_rows for r in jobs.daily_full_run(spark, sf0001, place, date).collect()}
+
+    first = run(day)
+    assert first["sheet"] == jobs.sheet_feed_locate(spark, sf0001).count() and first["survey"] == jobs.survey_feed_load(spark, sf0001).count()
+    assert first["api_delta"] == jobs.api_feed_load(spark, sf0001).count() and first["all_feeds"] == jobs.union_feeds(spark, sf0001).count()
+    assert first["target"] == jobs._t(spark, sf0001, "stored_activities").count() + first["all_feeds"]
+    rejects = spark.read.parquet(f"{place}/rejects")
+    assert {r.feed for r in rejects.select("feed").distinct().collect()} == {"laporan", "api", "sheet", "survey"}
+    assert rejects.where("reason is null").count() == 0
+
+    second = run(next_day)
+    assert second["api_delta"] == 0 and second["target"] == first["target"] + second["all_feeds"]
+    again = run(day)
+    assert {k: v for k, v in again.items() if k != "target"} == {k: v for k, v in first.items() if k != "target"}
+    assert again["target"] == second["target"]
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("made to fail for the test")
+    monkeypatch.setattr(UN, "survey_feed_load", fail)
+    with pytest.raises(RuntimeError):
+        run(dt.date(2024, 2, 20))
+    assert PB.read_target(spark, UN.target_of(place)).count() == second["target"]
+
+
 def test_stream_counts_restart(spark, sf0001):
     out = work_dir(spark, "t-counts")
     stream = RF.table_stream(spark, sf0001, "stored_activities")

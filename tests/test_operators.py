@@ -19,6 +19,7 @@ from petaspark.plans.near_duplicates import (description_shingles, description_w
                                              near_duplicate_reports)
 from petaspark.plans.quality import village_name_mentions
 from petaspark.session import work_dir
+from petaspark.operators.geocode import usable_replies
 from petaspark.sinks import publish as PB
 from petaspark.sinks.snapshot import read_snapshot, write_snapshot
 from petaspark.schema import ACTIVITY_SCHEMA, TARGET_SCHEMA
@@ -262,11 +263,48 @@ def test_publish_is_all_or_nothing_and_idempotent(spark):
     with pytest.raises(PB.PublishError):
         PB.publish_batch(_rows(spark, 2, code="x" * 61), target, "b2")
     assert PB.read_target(spark, target).count() == 3
-    assert not PB.batch_exists(spark, target, "b2")
+    assert list(PB.current_batches(spark, target)) == ["b1"]
     PB.publish_batch(_rows(spark, 5), target, "b1", replace=True)
     assert PB.read_target(spark, target).count() == 5
 
 
+def test_failed_replacement_leaves_the_earlier_rows(spark, monkeypatch):
+    target = work_dir(spark, "test-target")
+    PB.publish_batch(_rows(spark, 3), target, "b1")
+
+    def fail(*args):
+        raise OSError("made to fail for the test")
+    monkeypatch.setattr(PB, "_commit", fail)
+    with pytest.raises(PB.PublishError):
+        PB.publish_batch(_rows(spark, 5), target, "b1", replace=True)
+    assert PB.read_target(spark, target).count() == 3
+
+
+def test_writers_at_the_same_time_lose_no_batch(spark, monkeypatch):
+    target, commit, late = work_dir(spark, "test-target"), PB._commit, [True]
+    PB.publish_batch(_rows(spark, 3), target, "b1")
+
+    def overtaken(*args):
+        if late.pop():
+            late.append(False)
+            PB.publish_batch(_rows(spark, 2), target, "b2")
+        else:
+            late.append(False)
+        return commit(*args)
+    monkeypatch.setattr(PB, "_commit", overtaken)
+    PB.publish_batch(_rows(spark, 4), target, "b3")
+    assert list(PB.current_batches(spark, target)) == ["b1", "b2", "b3"]
+    assert PB.read_target(spark, target).count() == 9
+
+
+def test_adopted_table_is_read_where_it_lies(spark):
+    target, existing = work_dir(spark, "test-target"), work_dir(spark, "test-existing")
+    _rows(spark, 2).write.parquet(existing)
+    assert PB.adopt_table(spark, target, existing) and not PB.adopt_table(spark, target, existing)
+    PB.publish_batch(_rows(spark, 3), target, "b1")
+    assert PB.read_target(spark, target).count() == 5 and spark.read.parquet(existing).count() == 2
+
+
 def test_snapshot_rerun_replaces_only_its_partitions(spark):
     path = work_dir(spark, "test-snap")
     rows = spark.createDataFrame([("a", "S1"), ("b", "S2")], "activity_id string, source string")
@@ -279,8 +317,34 @@ def test_snapshot_rerun_replaces_only_its_partitions(spark):
     assert d2.count() == 1
 
 
+def test_snapshot_keeps_empty_sources_and_order(spark):
+    path, day = work_dir(spark, "test-snap"), dt.date(2024, 1, 1)
+    rows = spark.range(5000).selectExpr("cast(5000 - id as string) AS activity_id", "element_at(array('', null, 'S'), cast(id % 3 as int) + 1) AS source",
+                                        "timestamp_ntz '2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, 5000 - id) AS activity_ts").repartition(6)
+    write_snapshot(rows, path, day, "stage", ["activity_ts"])
+    back = read_snapshot(spark, path, ACTIVITY_SCHEMA, day, "stage")
+    assert {r.source: r["count"] for r in back.groupBy("source").count().collect()} == {"": 1667, None: 1667, "S": 1666}
+    files = back.where("source = 'S'").groupBy(F.input_file_name().alias("file")).agg(F.min("activity_ts"), F.max("activity_ts")).orderBy("file").collect()
+    assert all(a[2] <= b[1] for a, b in zip(files, files[1:]))
+
+
 def test_village_names_with_hyphens_are_found(spark):
     names = spark.createDataFrame([(1, "v1", "Air-Hitam Barat"), (2, "v2", "Sukamaju")], "feature_pos long, kdepum string, wadmkd string")
     villages = names.selectExpr("*", "'' AS kdcpum", "'' AS wadmkc", "'' AS wadmkk")
     texts = spark.createDataFrame([("Jalan Air-Hitam Barat 5",)], "address string")
     assert [r.kdepum for r in village_name_mentions(texts, "address", "address", villages).collect()] == ["v1"]
+
+
+def test_resolver_replies_are_added_once(spark):
+    table, columns = work_dir(spark, "test-gazetteer"), "address string, coord string, resolved_at timestamp"
+    day = dt.datetime(2024, 1, 1)
+    replies = spark.createDataFrame([(1, "Jl A", "1,2", day), (2, "Jl A", "3,4", day), (3, "Jl A", None, dt.datetime(2024, 1, 2)), (4, "Jl B", "0,0", day),
+                                     (5, "jl a", "5,6", day), (6, "Jl C", "x", day), (7, "Jl D", "-6,5,106,5", day)],
+                                    "reply_id long, address string, coord string, replied_at timestamp")
+    misses = spark.createDataFrame([("Jl A",), ("Jl B",), ("Jl C",), ("Jl D",)], "address string")
+    PB.publish_rows(spark.createDataFrame([("Jl D", "7,8", day)], columns), table, "initial")
+    answers = usable_replies(replies, misses)
+    assert sorted((r.address, r.coord) for r in answers.collect()) == [("Jl A", "3,4"), ("Jl D", "-6,5,106,5")]
+    assert [(r.address, r.coord) for r in PB.insert_absent(answers, table, "address").collect()] == [("Jl A", "3,4")]
+    assert PB.insert_absent(answers, table, "address").count() == 0
+    assert PB.read_target(spark, table, answers.schema).count() == 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from petaspark.plans.feeds import unique_api_records
 from petaspark.sources.api import api_records, unreadable_pages
-from petaspark.sources.boundaries import read_admin_layers, read_village_layer
+from petaspark.sources.boundaries import read_admin_layers, read_boundary_release, read_village_layer
 from petaspark.sources.rest import read_rest_pages
 from petaspark.sources.sheet import read_sheet_export
 from petaspark.sources.workbooks import read_workbooks
@@ -39,10 +39,11 @@ def test_rest_pages_read_every_page(spark):
 
 
 def test_unreadable_pages_are_listed(spark):
-    pages = spark.createDataFrame([(1, "not json"), (2, '{"data": {}}'), (3, '{"data": {"data": []}}')],
-                                  "fetch_id long, body string")
-    assert sorted(r.fetch_id for r in unreadable_pages(pages).collect()) == [1, 2]
-    assert api_records(pages).count() == 0
+    page = json.dumps({"data": {"data": [_record(1)]}})
+    bodies = ["not json", '{"data": {}}', '{"data": {"data": []}}', page, page + "x", page + "," + page, page + page, page[:-1], page.replace('"', "'"), None, ""]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "fetch_id long, body string")
+    assert sorted(r.fetch_id for r in unreadable_pages(pages).collect()) == [0, 1, *range(4, 11)]
+    assert [(r.fetch_id, r.agenda_aktivitas) for r in api_records(pages).collect()] == [(3, "Senam 1")]
 
 
 def _xlsx(path, rows):
@@ -135,3 +136,17 @@ def test_sheet_export_csv(spark):
     assert [r.idx for r in rows] == ["1", "2"]
     assert rows[0].kegiatan == "Senam, pagi\nbersama" and rows[0].koordinat_1 == "-6.2, 106.8"
     assert rows[1].koordinat_1 is None and rows[0].isu is None
+
+
+def test_boundary_release_lists_what_it_skips(spark):
+    square = [[0, 0, 5], [1, 0, 5], [1, 1, 5], [0, 0, 5]]
+    features = [{"properties": {"KDEPUM": "1.1", "WADMKD": " A "}, "geometry": {"type": "Polygon", "coordinates": [square]}},
+                {"properties": {"KDEPUM": 7}, "geometry": None}, {"properties": None, "geometry": {"type": "Point", "coordinates": [1, 2]}},
+                {"properties": {}, "geometry": {"type": "MultiPolygon", "coordinates": [[square], [square]]}}]
+    body = json.dumps({"features": features})
+    files = [("a", body), ("b", body[:-9]), ("c", body + " x"), ("d", "[1]"), ("e", None), ("f", '{"features": [NaN]}')]
+    rows = read_boundary_release(spark.createDataFrame(files, "file_path string, body string")).collect()
+    ring = [[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]
+    assert [(r.feature_no, r.village_code, r.village, r.geometry) for r in rows if not r.problem] == [(0, "1.1", " A ", [[ring]]), (3, None, None, [[ring], [ring]])]
+    assert {(r.file_path, r.feature_no, r.problem) for r in rows if r.problem} == {
+        ("a", 1, "no geometry"), ("a", 2, "geometry is a Point"), ("d", None, "no array of features"), *((f, None, "not valid JSON") for f in "bcef")}
