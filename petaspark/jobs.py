@@ -341,6 +341,11 @@ def boundary_layer_prepare(spark, data_dir):
     return spark.read.parquet(path)
 
 
+def district_outlines(spark, data_dir):
+    """The districts' shapes for the dashboard map, merged from their villages."""
+    return BD.district_outlines(boundary_layer_prepare(spark, data_dir))
+
+
 def _boundary_release(spark, data_dir) -> DataFrame:
     path = work_dir(spark, "boundary-release")
     read_boundary_release(_t(spark, data_dir, "boundary_files")).write.parquet(path)

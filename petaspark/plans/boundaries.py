@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petaspark.functions import geometry as G
+from petaspark.operators.outlines import merged_outlines
 
 PREPARED_COLUMNS = ["level", "feature_pos", "province_code", "province", "regency_code", "regency",
                     "district_code", "district", "village_code", "village", "geometry",
@@ -46,3 +47,11 @@ def villages_from_prepared(prepared: DataFrame) -> DataFrame:
         F.col("district_code").alias("kdcpum"), F.col("district").alias("wadmkc"),
         F.col("regency_code").alias("kdpkab"), F.col("regency").alias("wadmkk"),
         F.col("province_code").alias("kdppum"), F.col("province").alias("wadmpr"), "geometry")
+
+
+def district_outlines(prepared: DataFrame) -> DataFrame:
+    """``district_code, n_villages, geometry, area`` of each district, merged from its valid village features."""
+    villages = prepared.where((F.col("level") == "village") & F.col("valid") & F.col("district_code").isNotNull())
+    counts = villages.groupBy("district_code").agg(F.count_distinct("village_code").alias("n_villages"))
+    return (merged_outlines(villages.select("district_code", "geometry"), "district_code").join(counts, "district_code")
+            .select("district_code", "n_villages", "geometry", "area"))
