@@ -348,3 +348,36 @@ def test_resolver_replies_are_added_once(spark):
     assert [(r.address, r.coord) for r in PB.insert_absent(answers, table, "address").collect()] == [("Jl A", "3,4")]
     assert PB.insert_absent(answers, table, "address").count() == 0
     assert PB.read_target(spark, table, answers.schema).count() == 2
+
+
+def test_points_in_polygons_of_thousands_of_vertices(spark):
+    rng = random.Random(11)
+
+    def star(x, y, radius, n, turn=1):
+        """A ragged ring around (x, y)."""
+        ring = [[x + radius * rng.uniform(0.6, 1) * math.cos(turn * 2 * math.pi * k / n), y + radius * rng.uniform(0.6, 1) * math.sin(turn * 2 * math.pi * k / n)]
+                for k in range(n)]
+        return [*ring, ring[0]]
+    shapes = [[[star(0.1, 0.1, 0.9, 4000), star(0.1, 0.1, 0.3, 3000, -1)]], [[star(0.6, 0.4, 0.5, 50)], [star(-2, 0, 0.01, 2000)]],
+              [[[[-5.0, -5.0], [5.0, -5.0], [5.0, 5.0], [-5.0, 5.0], [-5.0, -5.0]]]]]
+    villages = spark.createDataFrame([(i, g, *["a"] * 8) for i, g in enumerate(shapes)], "feature_pos long, geometry array<array<array<array<double>>>>, "
+                                     + ", ".join(f"{name} string" for name, _ in SP.VILLAGE_ATTRIBUTES))
+    features = SP.village_features(villages)
+    points = [(rng.uniform(-1.5, 1.5), rng.uniform(-1.5, 1.5)) for _ in range(3000)]
+    points += [(rng.uniform(-2.01, -1.99), rng.uniform(-0.01, 0.01)) for _ in range(500)] + [(0.25 * i, 0.25 * j) for i in range(-8, 8) for j in range(-8, 8)]
+    points += [tuple(v) for v in shapes[0][0][0][:50]] + [(5.0, 1.0), (6.0, 1.0)]
+    table = spark.createDataFrame(points, "lon double, lat double")
+
+    def inside(ring, x, y):
+        return sum((a[1] > y) != (b[1] > y) and x < (b[0] - a[0]) * (y - a[1]) / (b[1] - a[1]) + a[0] for a, b in zip(ring, ring[1:])) % 2 == 1
+
+    vertices = {tuple(v) for g in shapes for part in g for ring in part for v in ring}
+    expected = {(x, y, k) for x, y in points if (x, y) not in vertices and abs(x) < 5
+                for k, g in enumerate(shapes) if any(inside(part[0], x, y) and not any(inside(h, x, y) for h in part[1:]) for part in g)}
+    found = {tuple(r) for r in SP.points_inside(table, features).collect()}
+    assert {f for f in found if f[:2] not in vertices} == expected
+    assert not {f for f in found if f[:2] in vertices and f[2] == 0}
+    index = SP.cell_index(features, [], SP.DEFAULT_CELL_SIZE)
+    squares = index.select(F.inline("candidates")).select("side", F.explode("squares").alias("edges"))
+    assert squares.agg(F.max("side")).first()[0] >= 4
+    assert squares.agg(F.max(F.size(F.flatten(F.flatten("edges"))))).first()[0] < 700
