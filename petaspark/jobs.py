@@ -48,6 +48,7 @@ from petaspark.sinks.snapshot import read_snapshot, write_snapshot
 from petaspark.sources.api import api_records as api_records_of
 from petaspark.sources.api import unreadable_pages
 from petaspark.sources.boundaries import read_boundary_release
+from petaspark.sources.sheet import parse_sheet_exports
 from petaspark.sources.tables import read_table, table_path
 from petaspark.streaming import counts as SC_COUNTS
 from petaspark.streaming import refresh as RF
@@ -461,6 +462,16 @@ def sheet_feed_locate(spark, data_dir, run_date: dt.date = DEFAULT_RUN_DATE):
     return _snapshot_and_read_back(spark, res.rows, run_date, "sheet", SC.SHEET_COLUMNS)
 
 
+def survey_feed_rejects(spark, data_dir):
+    """Survey rows that gave no activity, with stage and reason, for the surveyors to correct."""
+    return FD.survey_rejects(_t(spark, data_dir, "survey_cells"), _t(spark, data_dir, "gazetteer"))
+
+
+def sheet_export_ingest(spark, data_dir):
+    """The records of all raw CSV exports of the sheet, by file and place in it."""
+    return parse_sheet_exports(_t(spark, data_dir, "sheet_exports"))
+
+
 def union_feeds(spark, data_dir):
     t = _tables(spark, data_dir)
     return UN.all_feeds(spark, t, t["stored_activities"])

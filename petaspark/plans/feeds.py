@@ -24,7 +24,7 @@ from petaspark.operators.incremental import new_by_timestamp
 from petaspark.operators.reports import approved_report_rows
 from petaspark.operators.sheet import (join_names, province_polygons, regency_polygons,
                                        route_by_completeness)
-from petaspark.operators.survey import repair_sentinel_coords, survey_rows_aligned
+from petaspark.operators.survey import repair_sentinel_coords, skip_unusable_workbooks, survey_rows_aligned
 from petaspark.sources.api import RECORD_FIELDS, api_records
 
 DEFAULT_SEED = 20231001
@@ -161,16 +161,31 @@ def api_feed_load(pages: DataFrame, gazetteer: DataFrame, villages: DataFrame,
 
 # --- survey workbooks ------------------------------------------------------------------------------
 
+def _judged_survey_rows(cells: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Aligned rows of usable workbooks with their time and point, and ``_reject`` where one of them is missing."""
+    aligned = repair_sentinel_coords(survey_rows_aligned(cells), gazetteer)
+    aligned = aligned.withColumns({"_p": parse_coordinates(F.col("coord")),
+                                   "activity_ts": parse_activity_ts(F.col("survey_date"))})
+    return aligned.withColumn("_reject", F.when(F.col("activity_ts").isNull(), _reject("timestamp", F.lit(None).cast("string")))
+                              .when(~F.col("_p.ok"), _reject("coordinates", F.col("_p.reason"))))
+
+
+def survey_rejects(cells: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """``file_path, row_no, stage, reason`` of every survey row that gives no activity, skipped workbooks included."""
+    skipped = cells.join(skip_unusable_workbooks(cells), "file_path", "left_semi").select(
+        "file_path", "row_no", F.lit("workbook").alias("stage"), F.lit(None).cast("string").alias("reason"))
+    judged = _judged_survey_rows(cells, gazetteer).where(F.col("_reject").isNotNull())
+    return skipped.unionByName(judged.select("file_path", "row_no", "_reject.stage", "_reject.reason"))
+
+
 def survey_feed_load(cells: DataFrame, gazetteer: DataFrame, villages: DataFrame,
                      stored: DataFrame, candidate: str = SURVEY_CANDIDATE,
                      cell_size: float = SP.DEFAULT_CELL_SIZE) -> FeedResult:
     """Survey rows of usable workbooks, placeholder coordinates repaired, placed, with ids."""
-    aligned = repair_sentinel_coords(survey_rows_aligned(cells), gazetteer)
-    aligned = aligned.withColumns({"_p": parse_coordinates(F.col("coord")),
-                                   "activity_ts": parse_activity_ts(F.col("survey_date"))})
-    reject = (F.when(~F.col("_p.ok"), _reject("coordinates", F.col("_p.reason")))
-              .when(F.col("activity_ts").isNull(), _reject("timestamp", "missing or unparsable")))
-    good, rejects = _split(aligned, reject, "survey", F.concat_ws(":", "file_path", "row_no"))
+    good = _judged_survey_rows(cells, gazetteer).where(F.col("_reject").isNull())
+    reason = F.coalesce("reason", F.when(F.col("stage") == "workbook", "no address column").otherwise("missing or unparsable"))
+    rejects = survey_rejects(cells, gazetteer).select(
+        F.lit("survey").alias("feed"), F.concat_ws(":", "file_path", "row_no").alias("row_key"), "stage", reason.alias("reason"))
     pts = good.select("file_path", "row_no", "source_file", "activity_ts", "organisation",
                       "person", "activity", "category", "address",
                       F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"))

@@ -171,3 +171,12 @@ def test_reports_without_a_time_get_area_names(spark, sf0001):
     timed = FD.report_feed_load(tables["laporan"], *args, with_ids=False).rows.count()
     assert FD.report_feed_load(untimed, *args, with_ids=False, need_time=False).rows.count() == timed > 0
     assert FD.report_feed_load(untimed, *args, with_ids=False).rows.count() == 0
+
+
+def test_every_survey_row_is_an_activity_or_a_reject(spark, sf001, odd):
+    for folder in (sf001, odd):
+        rejects = jobs.survey_feed_rejects(spark, folder)
+        stages = {r.stage: r.n for r in rejects.groupBy("stage").agg(F.count("*").alias("n")).collect()}
+        assert jobs.survey_feed_load(spark, folder).count() + sum(stages.values()) == jobs._t(spark, folder, "survey_cells").count()
+        assert stages.get("workbook", 0) == sum(r["rows"] for r in jobs.skip_unusable_workbooks(spark, folder).collect())
+        assert rejects.where("(stage = 'coordinates') != (reason is not null)").count() == 0

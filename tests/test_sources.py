@@ -11,7 +11,7 @@ from petaspark.plans.feeds import unique_api_records
 from petaspark.sources.api import api_records, unreadable_pages
 from petaspark.sources.boundaries import read_admin_layers, read_boundary_release, read_village_layer
 from petaspark.sources.rest import read_rest_pages
-from petaspark.sources.sheet import read_sheet_export
+from petaspark.sources.sheet import as_sheet_rows, parse_sheet_exports, read_sheet_export
 from petaspark.sources.workbooks import read_workbooks
 from petaspark.operators.survey import survey_rows_aligned
 
@@ -150,3 +150,14 @@ def test_boundary_release_lists_what_it_skips(spark):
     assert [(r.feature_no, r.village_code, r.village, r.geometry) for r in rows if not r.problem] == [(0, "1.1", " A ", [[ring]]), (3, None, None, [[ring], [ring]])]
     assert {(r.file_path, r.feature_no, r.problem) for r in rows if r.problem} == {
         ("a", 1, "no geometry"), ("a", 2, "geometry is a Point"), ("d", None, "no array of features"), *((f, None, "not valid JSON") for f in "bcef")}
+
+
+def test_sheet_records_keep_their_place_and_characters(spark):
+    first = '\ufeffIndex,Catatan,Alamat 1,Kab/Kota\r\n1,x,"Jl ""A"", no. 1\r\nRT 2", Kab \r\n\r\n,,,\r\n4,,back\\slash,\r\n5'
+    files = [("a", first), ("b", "Sumber Data,Index\nTPN,9\n"), ("c", ""), ("d", None), ("e", "Index\n")]
+    table = spark.createDataFrame(files, "file_path string, body string")
+    rows = parse_sheet_exports(table.repartition(4))
+    found = {(r.file_path, r.row_no): (r.idx, r.alamat_1, r.kab_kota, r.sumber_data) for r in rows.collect()}
+    assert found == {("a", 1): ("1", 'Jl "A", no. 1\r\nRT 2', " Kab ", None), ("a", 4): ("4", "back\\slash", None, None), ("a", 5): ("5", None, None, None),
+                     ("b", 1): ("9", None, None, "TPN")}
+    assert as_sheet_rows(rows).select("sheet_row").distinct().count() == 4
