@@ -46,7 +46,12 @@ def checked_record(schemas: Schemas) -> Column:
         for call_id, name, text, result in zip(*(c.to_pylist() for c in (ids, names, arguments, results)), strict=True):
             try:
                 parsed = json.loads(text or "")
+                canonical(parsed).encode()
                 fault = argument_fault(name, parsed, schemas)
+            except UnicodeEncodeError:
+                parsed, fault = text, "arguments hold half a character"
+            except RecursionError:
+                parsed, fault = text, "arguments are nested too deeply"
             except ValueError:
                 parsed, fault = text, "arguments are no JSON"
             rows.append({"fault": fault, "record": canonical({"arguments": parsed, "id": call_id, "name": name, "result": result})})
