@@ -6,22 +6,25 @@ The global n-gram order is the order of 64-bit shingle hashes.  It is cut into f
   Cut into more fragments than that, at least one fragment holds the same shingles in both, so an
   equi-join on fragment contents finds every linked pair.  A fragment holds several shingles, so
   a passage that many documents share makes candidates only of documents that share most of it.
-* To check them.  Each coarse fragment's overlap is counted on its own and summed per pair, so no
-  row carries a whole set of a very long document.
-
-Equal sets are one node.  Of the nodes that share a fragment, each is first compared only with the
-one that shares most, which connects most groups of near copies at once.  Only pairs that are in
-different groups then are compared exhaustively, so no link between groups is lost.
+* To check them.  The overlaps of many pairs are counted in one fragment after the other and summed
+  per pair, so a task holds a narrow slice of the comparison at a time.
+
+Equal sets are one node.  Nodes connected by shared fragments make up a cluster, which is dealt into
+blocks of bounded size.  A task compares the nodes of one block, or of two, and passes on which of
+them are connected, never the pairs.  Two blocks of a cluster meet only where nodes that share a
+fragment are still in different groups, so large groups of near copies cost little more than their
+size and no link between groups is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petaspark.llm.text import mixed, shingle_set, utf8_texts
@@ -31,11 +34,19 @@ from petaspark.session import work_dir
 #: Sizes at which classes of sets begin.  A class's sets are cut into the same number of fragments.
 SIZE_STEPS = np.unique(np.floor(1.5 ** np.arange(100)).astype(object)).astype(np.float64)
 LEAST_THRESHOLD = Fraction(7, 10)
-COARSE_BITS = 3
-#: Document identifiers that may be broadcast at once.
+#: Sizes of a block: nodes, and shingles in all of its sets unless one set alone has more.
+BLOCK_NODES, BLOCK_SHINGLES = 2048, 2**20
+#: Cells of the table of sets and shingles that a task fills at once.
+TABLE_CELLS = 2**22
+#: Row identifiers that may be broadcast at once.
 BROADCAST_IDS = 1_000_000
 
 
+def row_key() -> Column:
+    """Tells apart rows that share a ``doc_id``; only repeated rows have the same."""
+    return F.xxhash64("doc_id", "text")
+
+
 def set_node(shingles: np.ndarray) -> int:
     """A signed 64-bit identifier of a set's contents."""
     return int(mixed(mixed(shingles).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64)[0])
@@ -78,7 +89,7 @@ def fragment_keys(shingles: np.ndarray, threshold: Fraction) -> tuple[np.ndarray
 
 
 def shingle_nodes(documents: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """``doc_id, node, n_shingles, fragments, keys`` of every document; node is null without words.
+    """``doc_id, row_key, node, n_shingles, fragments, keys`` of every row; node is null without words.
 
     Within a task only the first of equal sets carries keys, so exact copies are not shuffled.
     """
@@ -97,15 +108,15 @@ def shingle_nodes(documents: DataFrame, width: int, threshold: Fraction) -> Data
                 rows.append((node, len(shingles), fragments, keys))
             types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             columns = zip(*rows, strict=True) if rows else [[]] * 4
-            yield pa.record_batch([batch["doc_id"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                                  ["doc_id", "node", "n_shingles", "fragments", "keys"])
+            yield pa.record_batch([batch["doc_id"], batch["row_key"], *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
+                                  ["doc_id", "row_key", "node", "n_shingles", "fragments", "keys"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        nodes, f"doc_id {doc_id}, node long, n_shingles long, fragments long, keys array<long>")
+    return documents.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(
+        nodes, f"doc_id {doc_id}, row_key long, node long, n_shingles long, fragments long, keys array<long>")
 
 
 def selective_keys(nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """``key, node, size`` of the fragments that ``size`` > 1 nodes share and that can decide a pair.
+    """``key, node`` of the fragments that several nodes share and that can decide a pair.
 
     Two linked nodes have ``required`` fragments in common or more.  So each can leave out one less
     than that of its most frequent ones, and a common one is still left.  Fragments of passages
@@ -116,75 +127,86 @@ def selective_keys(nodes: DataFrame, threshold: Fraction) -> DataFrame:
               .select("node", F.greatest(F.col("fragments") - differing, F.lit(1)).alias("required"), F.explode("keys").alias("key")))
     shared = spread.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where("size > 1").distinct()
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("size"), "key"))
-    return shared.withColumn("place", place).where("place >= required").select("key", "node", "size")
+    return shared.withColumn("place", place).where("place >= required").select("key", "node")
 
 
-def sized_pairs(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The distinct ``pairs(src, dst)`` whose sizes allow a link."""
-    sizes = nodes.where("keys is not null").groupBy("node").agg(F.first("n_shingles").alias("n"))
-    sized = pairs.distinct().join(sizes.toDF("src", "n1"), "src").join(sizes.toDF("dst", "n2"), "dst")
-    return sized.where(F.least("n1", "n2") * threshold.denominator >= F.greatest("n1", "n2") * threshold.numerator).select("src", "dst")
+def clusters(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """``node, cluster, blocks``: nodes that shared fragments connect, and how many blocks they need."""
+    first = members.groupBy("key").agg(F.min("node").alias("first"))
+    edges = members.join(first, "key").where("node != first").select(F.col("node").alias("src"), F.col("first").alias("dst")).distinct().checkpoint()
+    sizes = nodes.where("keys is not null").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
+    found = groups_of(edges).withColumnRenamed("label", "cluster").join(sizes, "node")
+    needed = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("n_shingles") / BLOCK_SHINGLES))
+    return found.join(found.groupBy("cluster").agg(needed.alias("blocks")), "cluster").select("node", "cluster", "blocks").checkpoint()
 
 
-def coarse_fragments(documents: DataFrame, width: int) -> DataFrame:
-    """``node, size, part, shingles``: each set in up to eight parts of the global order, once a task."""
+def sets_of(wanted: DataFrame, nodes: DataFrame, documents: DataFrame, width: int) -> DataFrame:
+    """The checkpointed ``node, shingles`` of the ``wanted(node)``, made anew from one text each."""
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in utf8_texts(batch["text"]):
-                shingles = shingle_set(text, width)
-                if len(shingles) and (node := set_node(shingles)) not in seen:
-                    seen.add(node)
-                    part = (shingles >> np.uint64(64 - COARSE_BITS)).astype(np.int64)
-                    starts = np.flatnonzero(np.diff(part, prepend=-1))
-                    rows += [(node, len(shingles), int(p), s.view(np.int64))
-                             for p, s in zip(part[starts], np.split(shingles, starts[1:]), strict=True)]
-            columns = zip(*rows, strict=True) if rows else [[]] * 4
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(
-                columns, [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())], strict=True)],
-                ["node", "size", "part", "shingles"])
-
-    return documents.select("text").mapInArrow(parts, "node long, size long, part int, shingles array<long>")
-
-
-def one_set_each(parts: DataFrame) -> DataFrame:
-    """The checkpointed ``parts(node, task, ...)`` of the first task that made each node.
+            found = [shingle_set(text, width) for text in utf8_texts(batch["text"])]
+            yield pa.record_batch([pa.array(map(set_node, found), pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
+                                  ["node", "shingles"])
 
-    Rows that share a ``doc_id`` can bring a node's set from several tasks; counted more than once,
-    its overlaps would add up to links that do not exist.  Only the nodes are shuffled for this.
-    """
-    repeated = (parts.groupBy("node").agg(F.min("task").alias("first"), F.max("task").alias("last"))
-                .where("first < last").select("node", "first").checkpoint())
-    small = repeated.count() <= BROADCAST_IDS
-    return (parts.join(F.broadcast(repeated) if small else repeated, "node", "left")
-            .where("first is null or task = first").drop("first", "task"))
-
-
-def linked_pairs(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, width: int,
-                 threshold: Fraction) -> DataFrame:
-    """Those of the distinct ``pairs(src, dst)`` of nodes whose similarity reaches the threshold."""
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    holders = (nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-               .select("doc_id").distinct().checkpoint())
+    holders = (nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"))
+               .select("row_key").distinct().checkpoint())
     small = holders.count() <= BROADCAST_IDS  # else the texts are shuffled to the identifiers
-    texts = documents.join(F.broadcast(holders) if small else holders, "doc_id", "left_semi")
-    parts = one_set_each(coarse_fragments(texts, width).withColumn("task", F.spark_partition_id()).checkpoint())
-    left = parts.select(F.col("node").alias("src"), F.col("size").alias("src_size"), "part",
-                        F.col("shingles").alias("src_shingles"))
-    right = parts.select(F.col("node").alias("dst"), F.col("size").alias("dst_size"), "part",
-                         F.col("shingles").alias("dst_shingles"))
-    overlap = (pairs.join(left, "src").join(right, ["dst", "part"])
-               .select("src", "dst", "src_size", "dst_size",
-                       F.size(F.array_intersect("src_shingles", "dst_shingles")).alias("shared"))
-               .groupBy("src", "dst", "src_size", "dst_size").agg(F.sum("shared").alias("shared")))
-    union = F.col("src_size") + F.col("dst_size") - F.col("shared")
-    return overlap.where(F.col("shared") * threshold.denominator >= union * threshold.numerator).select("src", "dst")
-
-
-def ordered_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(F.least(one, other).alias("src"), F.greatest(one, other).alias("dst"))
+    texts = documents.select("text", row_key().alias("row_key")).join(F.broadcast(holders) if small else holders, "row_key", "left_semi")
+    return texts.select("text").mapInArrow(sets, "node long, shingles array<long>").checkpoint()
+
+
+def overlaps(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of ``n`` sets share, counted by fragments of the order and summed."""
+    order = np.argsort(shingles, kind="stable")
+    shingles, owner = shingles[order], owner[order]
+    begins = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+    held = np.diff(begins, append=len(shingles))
+    owner, held = owner[np.repeat(held > 1, held)], held[held > 1]
+    column, ends = np.repeat(np.arange(len(held)), held), np.cumsum(held)
+    shared, step = np.zeros((n, n)), max(1, TABLE_CELLS // n)
+    for first in range(0, len(held), step):
+        part = slice(ends[first] - held[first], ends[min(first + step, len(held)) - 1])
+        table = np.zeros((n, min(step, len(held) - first)), np.float32)
+        table[owner[part], column[part] - first] = 1
+        shared += table @ table.T
+    return shared
+
+
+def connected_sets(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
+    """For each of the distinct sets, the first one that links lead to."""
+    n, sizes = len(sets), np.array(list(map(len, sets)))
+    shared = overlaps(np.concatenate(sets), np.repeat(np.arange(n), sizes), n)
+    linked = shared * (threshold.numerator + threshold.denominator) >= threshold.numerator * np.add.outer(sizes, sizes)
+    first = np.full(n, -1)
+    for i in range(n):
+        reached = np.array([i] if first[i] < 0 else [], int)
+        while len(reached):
+            first[reached] = i
+            reached = np.flatnonzero(linked[reached].any(0) & (first < 0))
+    return first
+
+
+def connections(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``src, dst``: nodes of ``placed(node, unit)`` that links within a unit connect."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("unit").combine_chunks()
+        unit, node = rows["unit"].to_numpy(), rows["node"].to_numpy()
+        found = [np.empty((2, 0), np.int64)]
+        for part in np.split(np.arange(len(unit)), np.flatnonzero(np.diff(unit)) + 1):
+            part = part[np.unique(node[part], return_index=True)[1]]
+            if len(part) > 1:
+                sets = [rows["shingles"][i].values.to_numpy() for i in part.tolist()]
+                first = connected_sets(sets, threshold)
+                joined = np.flatnonzero(first != np.arange(len(part)))
+                found.append(np.stack([node[part[joined]], node[part[first[joined]]]]))
+        return pa.table(list(np.concatenate(found, axis=1)), ["src", "dst"])
+
+    rows = placed.join(sets, "node").select("unit", "node", "shingles")
+    total = placed.join(sets.select("node", F.size("shingles").alias("n")), "node").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    tasks = F.pmod("unit", F.lit(ceil(total / BLOCK_SHINGLES * 4) + 1))
+    return rows.groupBy(tasks.alias("task")).applyInArrow(compare, "src long, dst long").checkpoint()
 
 
 def groups_of(links: DataFrame) -> DataFrame:
@@ -193,16 +215,20 @@ def groups_of(links: DataFrame) -> DataFrame:
     return connected_components(ends, links).select(F.col("id").alias("node"), F.col("component").alias("label"))
 
 
-def similar_groups(documents: DataFrame, width: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row of ``documents(doc_id, text)``.
+def still_apart(members: DataFrame, cluster: DataFrame, labels: DataFrame, block: Column) -> DataFrame:
+    """``node, unit``: where two blocks must meet, as nodes in them share a fragment but no label.
 
-    Two documents link when the Jaccard similarity of their sets of distinct ``width``-word
-    shingles is at least ``threshold``; ``component_id`` is the smallest ``doc_id`` that links
-    reach.  Texts are compared with A-Z as a-z.  A text of fewer words has all of them as its one
-    shingle; null texts and texts without words have none and link with nothing.  Repeated rows
-    are grouped like any copies, an empty table gives an empty result, and other columns are
-    ignored.
+    A node goes to another block once, however many of its nodes it shares fragments with.
     """
+    known = (members.join(cluster.where("blocks > 1").withColumn("block", block), "node").join(labels, "node", "left")
+             .select("key", "node", "cluster", "block", F.coalesce("label", "node").alias("label")))
+    held = known.groupBy("key", "block").agg(F.min("label").alias("low"), F.max("label").alias("high")).withColumnRenamed("block", "other")
+    met = known.join(held, "key").where("block != other and (low != label or high != label)")
+    return met.select("node", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("unit")).distinct()
+
+
+def grouped_rows(documents: DataFrame, width: int, threshold: Fraction, block_nodes: int) -> DataFrame:
+    """``doc_id, row_key, n_shingles, group`` of every row; linked rows have the same group, rows without words none."""
     if not LEAST_THRESHOLD <= threshold <= 1:
         raise ValueError(f"the threshold must lie between {LEAST_THRESHOLD} and 1, not {threshold}")
     spark = documents.sparkSession
@@ -210,39 +236,46 @@ def similar_groups(documents: DataFrame, width: int = 5, threshold: Fraction = F
     shingle_nodes(documents, width, threshold).write.parquet(path)
     nodes = spark.read.parquet(path)
 
-    keys = selective_keys(nodes, threshold)
-    members = keys.withColumn("weight", F.sum("size").over(Window.partitionBy("node"))).drop("size").checkpoint()
-    hubs = members.groupBy("key").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
-    tried = sized_pairs(ordered_pairs(members.join(hubs, "key").where("node != hub"), "node", "hub"), nodes, threshold).checkpoint()
-    links = linked_pairs(tried, nodes, documents, width, threshold).checkpoint()
-    labels = groups_of(links)
-
-    labelled = members.join(labels, "node", "left").select("key", "node", F.coalesce("label", "node").alias("label"))
-    apart = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    left = labelled.join(apart.select("key"), "key", "left_semi").checkpoint()
-    right = left.select("key", F.col("node").alias("other"), F.col("label").alias("other_label"))
-    rest = ordered_pairs(left.join(right, "key").where("label < other_label"), "node", "other")
-    rest = sized_pairs(rest, nodes, threshold).join(tried, ["src", "dst"], "left_anti").checkpoint()
-    if not rest.isEmpty():
-        links = links.union(linked_pairs(rest, nodes, documents, width, threshold)).checkpoint()
-        labels = groups_of(links)
-
-    labelled = nodes.select("doc_id", "node", "n_shingles").join(labels, "node", "left")
-    group = F.coalesce("label", "node")
-    smallest = (labelled.where("node is not null").groupBy(group.alias("group"))
-                .agg(F.min("doc_id").alias("component_id")))
-    return (labelled.withColumn("group", group).join(smallest, "group", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    members = selective_keys(nodes, threshold).checkpoint()
+    cluster = clusters(members, nodes, block_nodes)
+    sets = sets_of(cluster.select("node"), nodes, documents, width)
+    block, again = (F.pmod(F.xxhash64("node", F.lit(turn)), "blocks") for turn in (0, 1))
+    links = connections(cluster.select("node", F.xxhash64("cluster", block, block).alias("unit")), sets, threshold)
+    large = cluster.where("blocks > 1")
+    if not large.isEmpty():
+        # Dealt anew, the blocks' groups of near copies grow together before blocks meet in pairs.
+        links = links.union(connections(large.select("node", F.xxhash64("cluster", again, again).alias("unit")), sets, threshold))
+        apart = still_apart(members, cluster, groups_of(links), block).checkpoint()
+        links = links.union(connections(apart, sets, threshold))
+    labelled = nodes.select("doc_id", "row_key", "node", "n_shingles").join(groups_of(links), "node", "left")
+    return labelled.select("doc_id", "row_key", "n_shingles", F.coalesce("label", "node").alias("group"))
+
+
+def similar_groups(documents: DataFrame, width: int = 5, threshold: Fraction = Fraction(4, 5), block_nodes: int = BLOCK_NODES) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row of ``documents(doc_id, text)``.
+
+    Two documents link when the Jaccard similarity of their sets of distinct ``width``-word
+    shingles is at least ``threshold``; ``component_id`` is the smallest ``doc_id`` that links
+    reach.  Texts are compared with A-Z as a-z.  A text of fewer words has all of them as its one
+    shingle; null texts and texts without words have none and link with nothing.  Repeated rows
+    are grouped like any copies, an empty table gives an empty result, and other columns are
+    ignored.  ``block_nodes`` bounds how many texts a task compares at once, not the result.
+    """
+    rows = grouped_rows(documents, width, threshold, block_nodes)
+    smallest = rows.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(smallest, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def without_near_copies(documents: DataFrame, width: int = 5, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """One row of each group of linked documents, the one with the smallest ``doc_id``.
 
-    Rows without words are no copies of each other and all stay; of rows that share the smallest
-    ``doc_id`` one stays.
+    A null ``doc_id`` comes last, and different texts that share one are told apart.  Rows without
+    words are no copies of each other and all stay.  An empty table gives an empty one.
     """
-    groups = similar_groups(documents, width, threshold)
-    firsts = groups.where("doc_id = component_id and n_shingles > 0").select("doc_id").distinct()
-    wordless = groups.where("n_shingles = 0").select("doc_id").distinct()
-    one_each = documents.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return one_each.unionByName(documents.join(wordless.join(firsts, "doc_id", "left_anti"), "doc_id", "left_semi"))
+    rows = grouped_rows(documents, width, threshold, BLOCK_NODES).where("group is not null")
+    kept = rows.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("kept"))
+    counted = rows.groupBy("group", "row_key").agg(F.count("*").alias("n")).join(kept, "group")
+    leaving = counted.where("row_key != kept or n > 1").select(F.col("row_key").alias("_row_key"), (F.col("row_key") == F.col("kept")).alias("_one")).checkpoint()
+    keyed = documents.withColumn("_row_key", row_key())
+    repeated = keyed.join(leaving.where("_one"), "_row_key", "left_semi").dropDuplicates(["_row_key"])
+    return keyed.join(leaving, "_row_key", "left_anti").unionByName(repeated).drop("_row_key")
