@@ -80,11 +80,11 @@ class ByteIndexes:
         return found[np.bitwise_count(self.code[found] ^ query).sum(1) <= radius]
 
 
-def block_arrays(block: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of a block, each id once."""
-    ids, first = np.unique(block.values.field("id").to_numpy(), return_index=True)
-    vectors = block.values.field("vector").flatten().to_numpy().reshape(len(block.values), -1)
-    return ids, vectors[first]
+def block_arrays(block: pa.Scalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers, ids and vectors of a block."""
+    values = block.values
+    return (values.field("row").to_numpy(), values.field("id").to_numpy(),
+            values.field("vector").flatten().to_numpy().reshape(len(values), -1))
 
 
 def nearest_in_blocks(pairs: DataFrame, coder: Coder, k: int) -> DataFrame:
@@ -95,26 +95,26 @@ def nearest_in_blocks(pairs: DataFrame, coder: Coder, k: int) -> DataFrame:
         mean, rotation, radius = shared.value
         for batch in batches:
             for block, asked in zip(batch["vectors"], batch["queries"], strict=True):
-                (ids, vectors), (query_ids, queries) = block_arrays(block), block_arrays(asked)
+                (numbers, ids, vectors), (query_rows, query_ids, queries) = block_arrays(block), block_arrays(asked)
                 index, found = ByteIndexes(codes(vectors, mean, rotation)), []
-                for query_id, query, code in zip(query_ids, queries, codes(queries, mean, rotation), strict=True):
+                for query_row, query_id, query, code in zip(query_rows, query_ids, queries, codes(queries, mean, rotation), strict=True):
                     rows = index.within(code, radius)
                     if len(rows) <= k:  # too few near ones, perhaps with the query itself: take all
                         rows = np.arange(len(ids))
-                    rows = rows[ids[rows] != query_id]
+                    rows = rows[numbers[rows] != query_row]
                     score = distances(vectors[rows], query)
                     best = np.lexsort((ids[rows], score))[:k]
-                    found.append((np.full(len(best), query_id), ids[rows][best], score[best]))
+                    found.append((np.full(len(best), query_row), np.full(len(best), query_id), ids[rows][best], score[best]))
                 columns = (np.concatenate(c) for c in zip(*found, strict=True))
-                yield pa.record_batch(list(map(pa.array, columns)), ["query_id", "vec_id", "score"])
+                yield pa.record_batch(list(map(pa.array, columns)), ["query_row", "query_id", "vec_id", "score"])
 
-    return pairs.select("vectors", "queries").mapInArrow(search, "query_id long, vec_id long, score double")
+    return pairs.select("vectors", "queries").mapInArrow(search, "query_row long, query_id long, vec_id long, score double")
 
 
 def in_blocks(vectors: DataFrame, size: int, n: int, name: str) -> DataFrame:
-    """``vectors(vec_id, vector)`` packed into rows of about ``size``, dealt by the hash of their ids."""
-    block = F.pmod(F.xxhash64("vec_id"), F.lit(ceil(n / size)))
-    return vectors.groupBy(block.alias(f"{name}_block")).agg(F.collect_list(F.struct(F.col("vec_id").alias("id"), "vector")).alias(name))
+    """``vectors(row, vec_id, vector)`` packed into rows of about ``size``, dealt by the hash of their row numbers."""
+    block = F.pmod(F.xxhash64("row"), F.lit(ceil(n / size)))
+    return vectors.groupBy(block.alias(f"{name}_block")).agg(F.collect_list(F.struct("row", F.col("vec_id").alias("id"), "vector")).alias(name))
 
 
 def nearest_neighbours(embeddings: DataFrame, is_query: str, k: int = 10) -> DataFrame:
@@ -122,19 +122,20 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, k: int = 10) -> Dat
 
     ``embeddings(vec_id, embedding)``; ``score`` is the Euclidean distance, ties go to the smaller
     ``vec_id``, and a query is no neighbour of its own.  Vectors that are null or zero, hold null or
-    non-finite components, or have another length than most take no part.  Of rows that share a
-    ``vec_id`` one counts.  With fewer than ``k`` other vectors all are returned, and an empty table
-    gives no rows.
+    non-finite components, or have another length than most take no part, nor do rows without a
+    ``vec_id``.  Rows that share one are rows like others, also as each other's neighbours.  With
+    fewer than ``k`` other vectors all are returned; an empty table or a single vector gives no rows.
     """
     vector = F.col("embedding").cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(vector, lambda x: x != 0)
-    valid = embeddings.select("vec_id", vector.alias("vector")).where(usable)
+    valid = (embeddings.where("vec_id is not null").where(usable).select("vec_id", vector.alias("vector"))
+             .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     lengths = valid.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
+    if lengths is None or lengths["count"] < 2:
         return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     length, n = lengths
     valid = valid.where(F.size("vector") == length)
-    sample = valid.where(F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(ceil(n / SAMPLE_VECTORS))) == 0).select("vector").limit(2 * SAMPLE_VECTORS)
+    sample = valid.where(F.pmod(F.xxhash64("row", F.lit("sample")), F.lit(ceil(n / SAMPLE_VECTORS))) == 0).select("vector").limit(2 * SAMPLE_VECTORS)
     coder = fit_coder(np.array(sample.toArrow()["vector"].to_pylist() or valid.select("vector").first(), float).reshape(-1, length), k)
 
     queries = valid.where(is_query)
@@ -142,5 +143,5 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, k: int = 10) -> Dat
     asked = in_blocks(queries, BLOCK_QUERIES, max(1, queries.count()), "queries").withColumn("lane", F.explode(lanes))
     index = in_blocks(valid, BLOCK_VECTORS, n, "vectors").withColumn("lane", (F.col("vectors_block") % LANES).cast("int"))
     found = nearest_in_blocks(index.join(asked, "lane"), coder, k)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_row").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

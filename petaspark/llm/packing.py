@@ -56,15 +56,17 @@ def document_pieces(documents: DataFrame, definition: str) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(pieces, f"doc_id {doc_id}, {PIECE}")
 
 
-def packed_group(rows: pd.DataFrame) -> pd.DataFrame:
+def packed_group(rows: pa.Table) -> pa.Table:
     """Give each of a group's pieces its sequence and its offset there."""
-    rows = rows.sort_values(["doc_id", "start", "ids_crc32"], ignore_index=True)
-    full = rows["length"].to_numpy() == SEQUENCE_TOKENS
+    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids_crc32")])
+    length, part = rows["length"].to_numpy(), rows["part"].to_numpy()
+    full = length == SEQUENCE_TOKENS
     window = np.cumsum(full) - 1
     if not full.all():
-        window[~full] = full.sum() + windows_within(rows["length"].to_numpy()[~full], SEQUENCE_TOKENS)
-    offset = rows["length"].groupby(window).cumsum() - rows["length"]
-    return rows.assign(sequence_id=rows["part"] * 2**32 + window, offset=offset).drop(columns="part")
+        window[~full] = full.sum() + windows_within(length[~full], SEQUENCE_TOKENS)
+    offset = pd.Series(length).groupby(window).cumsum().to_numpy() - length
+    return (rows.drop_columns("part").append_column("sequence_id", pa.array(part * 2**32 + window))
+            .append_column("offset", pa.array(offset)))
 
 
 def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
@@ -72,12 +74,12 @@ def pack_documents(documents: DataFrame, tokenizer_folder: str | None = None) ->
 
     ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``: the piece's ids begin at
     ``start`` of its document and at ``offset`` of the sequence.  ``doc_tokens`` counts the closing
-    id, so null and empty texts have one token.  Repeated rows are packed each on their own.  An
-    empty table gives no pieces.
+    id, so null and empty texts have one token.  Repeated rows are packed each on their own and
+    dealt to groups like others, and a null ``doc_id`` stays null.  An empty table gives no pieces.
     """
     pieces = document_pieces(documents, tokenizer_json(tokenizer_folder)).checkpoint()
     total = pieces.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
     groups = max(1, round(total / SEQUENCE_TOKENS / GROUP_SEQUENCES))
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups)))
+    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start", F.monotonically_increasing_id()), F.lit(groups)))
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
-    return dealt.groupBy("part").applyInPandas(packed_group, f"{kept}, sequence_id long, offset long")
+    return dealt.groupBy("part").applyInArrow(packed_group, f"{kept}, sequence_id long, offset long")
