@@ -100,11 +100,16 @@ def mixed_pieces(documents: DataFrame) -> DataFrame:
 
 
 def mix_report(documents: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken`` of every row: the words that the mix takes of it."""
+    """``doc_id, size, source_size, target, taken, slot`` of every row.
+
+    ``taken`` is how many of its words the mix takes, and ``slot`` the first place of the schedule
+    that takes some; null if none does.
+    """
     pieces = mixed_pieces(documents)
     keys = ["doc_id", "size", "source_size", "target"]
-    taken = pieces.where("size > 0").groupBy(*keys, "place").agg(F.sum("n_words").alias("taken")).drop("place")
-    return taken.union(pieces.where("size = 0").select(*keys, F.lit(0).cast("long")))
+    taken = pieces.where("size > 0").groupBy(*keys, "place").agg(
+        F.sum("n_words").alias("taken"), F.min(F.when(F.col("n_words") > 0, F.col("slot"))).alias("slot")).drop("place")
+    return taken.union(pieces.where("size = 0").select(*keys, F.lit(0).cast("long"), F.lit(None).cast("long")))
 
 
 def mix_documents(documents: DataFrame) -> DataFrame:
