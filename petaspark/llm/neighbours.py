@@ -142,6 +142,7 @@ def nearest_neighbours(embeddings: DataFrame, is_query: str, k: int = 10) -> Dat
     lanes = F.sequence(F.lit(0), F.lit(LANES - 1))
     asked = in_blocks(queries, BLOCK_QUERIES, max(1, queries.count()), "queries").withColumn("lane", F.explode(lanes))
     index = in_blocks(valid, BLOCK_VECTORS, n, "vectors").withColumn("lane", (F.col("vectors_block") % LANES).cast("int"))
-    found = nearest_in_blocks(index.join(asked, "lane"), coder, k)
+    # Once in every lane, the queries are far larger than Spark expects, too large to broadcast.
+    found = nearest_in_blocks(index.join(asked.hint("merge"), "lane"), coder, k)
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

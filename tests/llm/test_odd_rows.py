@@ -28,3 +28,11 @@ def test_large_ids_beside_null_stay_exact_in_packing(spark):
     large = 2**53 + 1
     table = spark.createDataFrame([(None, "a b"), (large, "c d"), (large, "c d")], "doc_id long, text string")
     assert sorted(str(r.doc_id) for r in pack_documents(table).collect()) == [str(large), str(large), "None"]
+
+
+def test_queries_in_all_lanes_are_not_broadcast(spark, capsys):
+    table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(50)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, "vec_id % 10 = 0")
+    assert len(found.collect()) == 50
+    found.explain()  # once it has run, this shows the joins that were chosen
+    assert "Broadcast" not in capsys.readouterr().out
