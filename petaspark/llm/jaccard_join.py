@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petaspark.llm.text import mixed, shingle_set, utf8_texts
-from petaspark.operators.graph import connected_components
+from petaspark.operators.graph import star_forest
 from petaspark.session import work_dir
 
 #: Sizes at which classes of sets begin.  A class's sets are cut into the same number of fragments.
@@ -38,8 +38,8 @@ LEAST_THRESHOLD = Fraction(7, 10)
 BLOCK_NODES, BLOCK_SHINGLES = 2048, 2**20
 #: Cells of the table of sets and shingles that a task fills at once.
 TABLE_CELLS = 2**22
-#: Row identifiers that may be broadcast at once.
-BROADCAST_IDS = 1_000_000
+#: Bits of the table that marks wanted rows, whatever their number, and bits of each part that Spark makes of it.
+MARKS, PART_MARKS = 2**26, 2**15
 
 
 def row_key() -> Column:
@@ -140,20 +140,39 @@ def clusters(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFram
     return found.join(found.groupBy("cluster").agg(needed.alias("blocks")), "cluster").select("node", "cluster", "blocks").checkpoint()
 
 
+def row_marks(rows: DataFrame) -> np.ndarray:
+    """A table of ``MARKS`` bits in which the bit of each ``row_key`` modulo ``MARKS`` is set."""
+    place = F.pmod("row_key", F.lit(MARKS)) + 1  # Spark's bitmaps count from one
+    parts = (rows.groupBy(F.bitmap_bucket_number(place).alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).toArrow())
+    marks = np.zeros((MARKS // PART_MARKS, PART_MARKS // 8), np.uint8)
+    for part, bits in zip(parts["part"].to_pylist(), parts["bits"].to_pylist(), strict=True):
+        marks[part - 1] = np.frombuffer(bits, np.uint8)
+    return marks.ravel()
+
+
+def is_marked(marks: np.ndarray, row_keys: np.ndarray) -> np.ndarray:
+    place = row_keys % MARKS
+    return (marks[place >> 3] >> (place & 7) & 1).astype(bool)
+
+
 def sets_of(wanted: DataFrame, nodes: DataFrame, documents: DataFrame, width: int) -> DataFrame:
-    """The checkpointed ``node, shingles`` of the ``wanted(node)``, made anew from one text each."""
+    """The checkpointed ``node, shingles`` of the ``wanted(node)``, made anew from one text each.
+
+    The texts are picked by a table of marks of fixed size, so neither they nor their identifiers are
+    shuffled or broadcast.  A few other texts share a mark; their nodes may be among the result.
+    """
+    holders = nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"))
+    marks = documents.sparkSession.sparkContext.broadcast(row_marks(holders))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_set(text, width) for text in utf8_texts(batch["text"])]
+            texts = batch["text"].filter(pa.array(is_marked(marks.value, batch["row_key"].to_numpy())))
+            found = [shingle_set(text, width) for text in utf8_texts(texts)]
             yield pa.record_batch([pa.array(map(set_node, found), pa.int64()), pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64()))],
                                   ["node", "shingles"])
 
-    holders = (nodes.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"))
-               .select("row_key").distinct().checkpoint())
-    small = holders.count() <= BROADCAST_IDS  # else the texts are shuffled to the identifiers
-    texts = documents.select("text", row_key().alias("row_key")).join(F.broadcast(holders) if small else holders, "row_key", "left_semi")
-    return texts.select("text").mapInArrow(sets, "node long, shingles array<long>").checkpoint()
+    return documents.select("text", row_key().alias("row_key")).mapInArrow(sets, "node long, shingles array<long>").checkpoint()
 
 
 def overlaps(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -211,8 +230,9 @@ def connections(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
 
 def groups_of(links: DataFrame) -> DataFrame:
     """``node, label`` of every node that has a link; equal labels mean connected."""
-    ends = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    return connected_components(ends, links).select(F.col("id").alias("node"), F.col("component").alias("label"))
+    stars = star_forest(links)
+    roots = stars.select("root", "root").distinct()
+    return stars.unionAll(roots).toDF("node", "label")
 
 
 def still_apart(members: DataFrame, cluster: DataFrame, labels: DataFrame, block: Column) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Connected components by min-label propagation with pointer jumping, as DataFrame joins.
+"""Connected components by alternating star contraction, as DataFrame joins.
 
-Each round gives every node the smallest label among itself and its neighbours, then jumps each
-label to its label's label, which shortens chains quickly.  Rounds are checkpointed to the shared
-checkpoint folder, so lineage stays short and a lost executor costs one round at most.
+Edges point from the larger to the smaller id.  In each round a node first hands the smallest id
+around it to its larger neighbours, then links its smaller neighbours to the smallest of them.  Both
+steps keep what is connected and never add edges, so a few rounds turn every component into a star
+around its smallest id.  Steps are checkpointed to the shared checkpoint folder, so lineage stays
+short and a lost executor costs one step at most.
 """
 
 from __future__ import annotations
@@ -13,24 +15,30 @@ from pyspark.sql import functions as F
 from petaspark.session import ensure_checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``nodes(id)`` and undirected ``edges(src, dst)`` to ``(id, component)``, the smallest id."""
-    ensure_checkpoint_dir(nodes.sparkSession)
-    both = (edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                                F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
+def star_forest(edges: DataFrame) -> DataFrame:
+    """Undirected ``edges(src, dst)`` to ``(id, root)``: the smallest id connected to each larger one."""
+    ensure_checkpoint_dir(edges.sparkSession)
+    stars = (edges.where("src != dst").select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("root"))
+             .distinct().checkpoint())
     while True:
-        nb = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
-              .groupBy("src").agg(F.min("label").alias("nb_label")))
-        step = (labels.join(nb, labels["id"] == nb["src"], "left")
-                .select("id", F.least("label", F.coalesce("nb_label", "label")).alias("label")))
-        parent = step.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
-        jumped = (step.join(parent, step["label"] == parent["_pid"], "left")
-                  .select("id", F.least("label", F.coalesce("_plabel", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        # An id that stands twice has two roots, or is a root with a smaller neighbour.
+        ends = stars.select("id").unionAll(stars.select("root").distinct())
+        if ends.groupBy("id").count().where("count > 1").isEmpty():
+            return stars
+        around = stars.unionAll(stars.select(F.col("root").alias("id"), F.col("id").alias("root")))
+        lowest = around.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("low"))
+        stars = stars.join(lowest, "root").select("id", F.least("root", "low").alias("root")).distinct().checkpoint()
+        lowest = stars.groupBy("id").agg(F.min("root").alias("low"))
+        moved = stars.join(lowest, "id").where("root != low").select(F.col("root").alias("id"), F.col("low").alias("root"))
+        stars = moved.unionAll(lowest.withColumnRenamed("low", "root")).distinct().checkpoint()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes(id)`` and undirected ``edges(src, dst)`` to ``(id, component)``, the smallest id.
+
+    Edges with an end that is not among the nodes connect nothing.
+    """
+    nodes = nodes.select("id").distinct()
+    for end in ("src", "dst"):
+        edges = edges.join(nodes.withColumnRenamed("id", end), end, "left_semi")
+    return nodes.join(star_forest(edges), "id", "left").select("id", F.coalesce("root", "id").alias("component"))

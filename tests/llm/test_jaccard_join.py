@@ -3,7 +3,9 @@
 import random
 from fractions import Fraction
 
-from petaspark.llm.jaccard_join import similar_groups, without_near_copies
+import numpy as np
+
+from petaspark.llm.jaccard_join import is_marked, row_marks, similar_groups, without_near_copies
 
 
 def shingles(text, width):
@@ -55,3 +57,12 @@ def test_rows_without_or_with_equal_ids_stay(spark):
     kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [
         (None, texts[0]), (1, texts[1]), (1, texts[2]), (None, texts[3]), (3, None), (3, None), (None, "")]))
+
+
+def test_marks_of_wanted_rows_do_not_grow_with_them(spark):
+    few, many = (spark.range(-n, n).selectExpr("xxhash64(id) row_key") for n in (5, 50_000))
+    marks, more = row_marks(few), row_marks(many)
+    assert marks.nbytes == more.nbytes == 2**23
+    few, many = (np.array([r.row_key for r in rows.collect()]) for rows in (few, many))
+    assert is_marked(marks, few).all() and is_marked(more, many).all()
+    assert is_marked(marks, many).sum() < 20 and not is_marked(more, many + 1).all()

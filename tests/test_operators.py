@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petaspark.operators import spatial as SP
-from petaspark.operators.graph import connected_components
+from petaspark.operators.graph import connected_components, star_forest
 from petaspark.operators.ids import assign_activity_ids, _candidate, id_prefix
 from petaspark.operators.incremental import anti_join_new, new_by_timestamp
 from petaspark.operators.reports import join_report_volunteer, join_volunteer_org
@@ -207,6 +207,19 @@ def test_connected_components_against_brute_force(spark):
     assert {r.id: r.component for r in out.collect()} == expected
 
 
+def test_chains_and_hubs_become_stars(spark):
+    chain = [(i, i + 1) for i in range(40)]
+    hub = [(100, i) for i in range(50, 90)] + [(100, 100)]
+    out = {r.id: r.root for r in star_forest(spark.createDataFrame(chain + hub, "src long, dst long")).collect()}
+    assert out == {i: 0 for i in range(1, 41)} | {i: 50 for i in [*range(51, 90), 100]}
+
+
+def test_edges_to_unknown_nodes_connect_nothing(spark):
+    edges = spark.createDataFrame([(1, 9), (9, 2), (2, 3)], "src long, dst long")
+    out = connected_components(spark.createDataFrame([(1,), (2,), (3,)], "id long"), edges)
+    assert {r.id: r.component for r in out.collect()} == {1: 1, 2: 2, 3: 2}
+
+
 def test_near_duplicates_against_brute_force(spark):
     # Invented descriptions for the test.
     base = ["senam pagi bersama warga di lapangan desa sukamaju hari minggu",
