@@ -131,13 +131,13 @@ def selective_keys(nodes: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def clusters(members: DataFrame, nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """``node, cluster, blocks``: nodes that shared fragments connect, and how many blocks they need."""
+    """``node, n_shingles, cluster, blocks``: nodes that shared fragments connect, and how many blocks they need."""
     first = members.groupBy("key").agg(F.min("node").alias("first"))
     edges = members.join(first, "key").where("node != first").select(F.col("node").alias("src"), F.col("first").alias("dst")).distinct().checkpoint()
     sizes = nodes.where("keys is not null").groupBy("node").agg(F.first("n_shingles").alias("n_shingles"))
     found = groups_of(edges).withColumnRenamed("label", "cluster").join(sizes, "node")
     needed = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("n_shingles") / BLOCK_SHINGLES))
-    return found.join(found.groupBy("cluster").agg(needed.alias("blocks")), "cluster").select("node", "cluster", "blocks").checkpoint()
+    return found.join(found.groupBy("cluster").agg(needed.alias("blocks")), "cluster").select("node", "n_shingles", "cluster", "blocks").checkpoint()
 
 
 def row_marks(rows: DataFrame) -> np.ndarray:
@@ -207,7 +207,7 @@ def connected_sets(sets: list[np.ndarray], threshold: Fraction) -> np.ndarray:
 
 
 def connections(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """``src, dst``: nodes of ``placed(node, unit)`` that links within a unit connect."""
+    """``src, dst``: nodes of ``placed(node, n_shingles, unit)`` that links within a unit connect."""
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("unit").combine_chunks()
@@ -223,7 +223,7 @@ def connections(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
         return pa.table(list(np.concatenate(found, axis=1)), ["src", "dst"])
 
     rows = placed.join(sets, "node").select("unit", "node", "shingles")
-    total = placed.join(sets.select("node", F.size("shingles").alias("n")), "node").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    total = placed.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     tasks = F.pmod("unit", F.lit(ceil(total / BLOCK_SHINGLES * 4) + 1))
     return rows.groupBy(tasks.alias("task")).applyInArrow(compare, "src long, dst long").checkpoint()
 
@@ -236,15 +236,17 @@ def groups_of(links: DataFrame) -> DataFrame:
 
 
 def still_apart(members: DataFrame, cluster: DataFrame, labels: DataFrame, block: Column) -> DataFrame:
-    """``node, unit``: where two blocks must meet, as nodes in them share a fragment but no label.
+    """``node, n_shingles, unit``: where two blocks must meet, as nodes in them share a fragment but no label.
 
-    A node goes to another block once, however many of its nodes it shares fragments with.
+    A node goes to another block once, however many of its nodes it shares fragments with.  It meets
+    its cluster and label as one row that holds all its fragments.
     """
-    known = (members.join(cluster.where("blocks > 1").withColumn("block", block), "node").join(labels, "node", "left")
-             .select("key", "node", "cluster", "block", F.coalesce("label", "node").alias("label")))
+    held_by = members.groupBy("node").agg(F.collect_list("key").alias("keys"))
+    known = (held_by.join(cluster.where("blocks > 1").withColumn("block", block), "node").join(labels, "node", "left")
+             .select(F.explode("keys").alias("key"), "node", "n_shingles", "cluster", "block", F.coalesce("label", "node").alias("label")))
     held = known.groupBy("key", "block").agg(F.min("label").alias("low"), F.max("label").alias("high")).withColumnRenamed("block", "other")
     met = known.join(held, "key").where("block != other and (low != label or high != label)")
-    return met.select("node", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("unit")).distinct()
+    return met.select("node", "n_shingles", F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other")).alias("unit")).distinct()
 
 
 def grouped_rows(documents: DataFrame, width: int, threshold: Fraction, block_nodes: int) -> DataFrame:
@@ -260,11 +262,11 @@ def grouped_rows(documents: DataFrame, width: int, threshold: Fraction, block_no
     cluster = clusters(members, nodes, block_nodes)
     sets = sets_of(cluster.select("node"), nodes, documents, width)
     block, again = (F.pmod(F.xxhash64("node", F.lit(turn)), "blocks") for turn in (0, 1))
-    links = connections(cluster.select("node", F.xxhash64("cluster", block, block).alias("unit")), sets, threshold)
+    links = connections(cluster.select("node", "n_shingles", F.xxhash64("cluster", block, block).alias("unit")), sets, threshold)
     large = cluster.where("blocks > 1")
     if not large.isEmpty():
         # Dealt anew, the blocks' groups of near copies grow together before blocks meet in pairs.
-        links = links.union(connections(large.select("node", F.xxhash64("cluster", again, again).alias("unit")), sets, threshold))
+        links = links.union(connections(large.select("node", "n_shingles", F.xxhash64("cluster", again, again).alias("unit")), sets, threshold))
         apart = still_apart(members, cluster, groups_of(links), block).checkpoint()
         links = links.union(connections(apart, sets, threshold))
     labelled = nodes.select("doc_id", "row_key", "node", "n_shingles").join(groups_of(links), "node", "left")

@@ -5,7 +5,9 @@ from fractions import Fraction
 
 import numpy as np
 
-from petaspark.llm.jaccard_join import is_marked, row_marks, similar_groups, without_near_copies
+from pyspark.sql import functions as F
+
+from petaspark.llm.jaccard_join import is_marked, row_marks, similar_groups, still_apart, without_near_copies
 
 
 def shingles(text, width):
@@ -66,3 +68,26 @@ def test_marks_of_wanted_rows_do_not_grow_with_them(spark):
     few, many = (np.array([r.row_key for r in rows.collect()]) for rows in (few, many))
     assert is_marked(marks, few).all() and is_marked(more, many).all()
     assert is_marked(marks, many).sum() < 20 and not is_marked(more, many + 1).all()
+
+
+def joined_rows(plan, key):
+    """The rows that the joins by ``key`` made in an executed plan."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return joined_rows(plan.executedPlan(), key)
+    if plan.nodeName().endswith("QueryStage"):
+        return joined_rows(plan.plan(), key)
+    children = plan.children()
+    rows = sum(joined_rows(children.apply(i), key) for i in range(children.size()))
+    if "Join" in plan.nodeName() and plan.leftKeys().mkString().startswith(f"{key}#"):
+        rows += plan.metrics().apply("numOutputRows").value()
+    return rows
+
+
+def test_texts_of_a_large_cluster_meet_it_once_not_once_a_fragment(spark):
+    n, fragments = 200, 30
+    nodes = spark.range(n).withColumnRenamed("id", "node")
+    members = nodes.join(spark.range(fragments).withColumnRenamed("id", "key"))
+    cluster = nodes.select("node", F.lit(40).alias("n_shingles"), F.lit(0).alias("cluster"), F.lit(2).alias("blocks"))
+    apart = still_apart(members, cluster, nodes.selectExpr("node", "node div 2 label"), F.col("node") % 2)
+    assert len({(r.node, r.unit) for r in apart.collect()}) == apart.count() == n
+    assert 0 < joined_rows(apart._jdf.queryExecution().executedPlan(), "node") <= 4 * n
