@@ -250,6 +250,16 @@ def test_near_duplicates_against_brute_force(spark):
     assert got == expected and expected
 
 
+def test_equal_reports_in_several_lists_keep_all_pairs(spark):
+    # Invented descriptions for the test; the last two differ in one of six shingles from the first.
+    rows = [(i, "rapat warga desa membahas banjir bulan depan") for i in range(9)]
+    rows += [(i, "rapat warga desa membahas banjir bulan depan lagi") for i in (20, 21)]
+    df = spark.createDataFrame(rows, "id_laporan long, deskripsi string")
+    got = sorted((r.id_a, r.id_b, round(r.jaccard, 3)) for r in near_duplicate_reports(df, list_ids=2).collect())
+    ids = [i for i, _ in rows]
+    assert got == [(a, b, 0.833 if a < 20 <= b else 1.0) for a in ids for b in ids if a < b]
+
+
 def test_survey_headers(spark):
     cells = [("f1.xlsx", 1, [("Lokasi", None), ("Lokasi", "Jl B"), ("Alamat/Lokasi", None),
                              ("Kordinat", "0,0"), ("Kordinat", "1,1")]),
