@@ -9,28 +9,38 @@ short and a lost executor costs one step at most.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petaspark.session import ensure_checkpoint_dir
 
+#: Edges that a task of a contraction step handles, about, and the least number of tasks.
+TASK_EDGES, LEAST_TASKS = 10_000, 8
+
 
 def star_forest(edges: DataFrame) -> DataFrame:
     """Undirected ``edges(src, dst)`` to ``(id, root)``: the smallest id connected to each larger one."""
     ensure_checkpoint_dir(edges.sparkSession)
     stars = (edges.where("src != dst").select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("root"))
              .distinct().checkpoint())
+    # The edges never grow in number.  A step writes a file or two a task, so few edges get few tasks.
+    tasks = max(LEAST_TASKS, ceil(stars.count() / TASK_EDGES))
+    stars = stars.coalesce(tasks)
     while True:
         # An id that stands twice has two roots, or is a root with a smaller neighbour.
-        ends = stars.select("id").unionAll(stars.select("root").distinct())
-        if ends.groupBy("id").count().where("count > 1").isEmpty():
+        ends = stars.select("id", F.lit(1).alias("ids"), F.lit(0).alias("roots")).unionAll(stars.select("root", F.lit(0), F.lit(1)))
+        if ends.groupBy("id").agg(F.sum("ids").alias("ids"), F.max("roots").alias("roots")).where("ids > 0 and ids + roots > 1").isEmpty():
             return stars
         around = stars.unionAll(stars.select(F.col("root").alias("id"), F.col("id").alias("root")))
         lowest = around.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("low"))
-        stars = stars.join(lowest, "root").select("id", F.least("root", "low").alias("root")).distinct().checkpoint()
+        stars = (stars.join(lowest, "root").select("id", F.least("root", "low").alias("root"))
+                 .coalesce(tasks).distinct().coalesce(tasks).checkpoint())
         lowest = stars.groupBy("id").agg(F.min("root").alias("low"))
         moved = stars.join(lowest, "id").where("root != low").select(F.col("root").alias("id"), F.col("low").alias("root"))
-        stars = moved.unionAll(lowest.withColumnRenamed("low", "root")).distinct().checkpoint()
+        stars = (moved.unionAll(lowest.withColumnRenamed("low", "root"))
+                 .coalesce(tasks).distinct().coalesce(tasks).checkpoint())
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petaspark.operators import spatial as SP
-from petaspark.operators.graph import connected_components, star_forest
+from petaspark.operators.graph import LEAST_TASKS, connected_components, star_forest
 from petaspark.operators.ids import assign_activity_ids, _candidate, id_prefix
 from petaspark.operators.incremental import anti_join_new, new_by_timestamp
 from petaspark.operators.reports import join_report_volunteer, join_volunteer_org
@@ -220,6 +220,20 @@ def test_edges_to_unknown_nodes_connect_nothing(spark):
     assert {r.id: r.component for r in out.collect()} == {1: 1, 2: 2, 3: 2}
 
 
+def test_few_edges_get_few_tasks(spark):
+    conf = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "40"}
+    before = {name: spark.conf.get(name) for name in conf}
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        stars = star_forest(spark.createDataFrame([(i, i + 1) for i in range(30)], "src long, dst long"))
+        assert stars.rdd.getNumPartitions() <= LEAST_TASKS
+        assert {(r.id, r.root) for r in stars.collect()} == {(i, 0) for i in range(1, 31)}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_near_duplicates_against_brute_force(spark):
     # Invented descriptions for the test.
     base = ["senam pagi bersama warga di lapangan desa sukamaju hari minggu",
