@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-
-import numpy as np
+from struct import pack
 
 WORD_TOKENIZER = "word_bpe_49k.json"
-#: How the tokenizer splits a lower-case ASCII word before looking for pairs to merge.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Words of printable ASCII characters and the letters (and two signs) from À to ÿ.
+PLAIN_WORD = re.compile(r"[!-~À-ÿ]+")
+#: How the tokenizer splits such a word, in lower case, before looking for pairs to merge.
+PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
+#: The model's characters for UTF-8 bytes that are no printable Latin-1 characters.
+BYTE_CHARACTERS = dict(zip([*range(33), *range(127, 161), 173], range(256, 324), strict=True))
 #: Words that a task remembers, about 100 MB.
 REMEMBERED_WORDS = 500_000
 
@@ -21,12 +24,16 @@ def tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
 def text_encoder(definition: str) -> Callable[[bytes], bytes]:
     """A function from a text to its ids as little-endian unsigned 32-bit numbers.
 
-    White space separates tokens, so a text's ids are those of its words.  Plain ASCII words are
-    split here and only their parts looked up in the model, which is several times faster than
-    the tokenizer's general way for words with other characters.
+    White space separates tokens, so a text's ids are those of its words.  Plain words of western
+    European languages are split here and only their parts looked up in the model, which is several
+    times faster than the tokenizer's general way for words with other characters.
     """
     from tokenizers import Tokenizer
 
@@ -35,17 +42,18 @@ def text_encoder(definition: str) -> Callable[[bytes], bytes]:
 
     class Parts(dict):
         def __missing__(self, part: str) -> bytes:
-            ids = np.array([token.id for token in model.tokenize(part)], "<u4").tobytes()
+            known = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            ids = packed_ids([token.id for token in model.tokenize(known)])
             self[part] = ids
             return ids
 
     class Words(dict):
         def __missing__(self, word: bytes) -> bytes:
             text = word.decode()
-            if text.isascii() and text.isprintable() and "<|" not in text:
-                ids = b"".join(map(parts.__getitem__, ASCII_PARTS.findall(text.lower())))
+            if PLAIN_WORD.fullmatch(text) and "<|" not in text:
+                ids = b"".join(map(parts.__getitem__, PLAIN_PARTS.findall(text.lower())))
             else:
-                ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                ids = packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
             self[word] = ids
             return ids
 

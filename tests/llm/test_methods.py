@@ -16,7 +16,7 @@ from petaspark.llm.perplexity import fit_model, log_probabilities
 from petaspark.llm.quality import text_counts
 from petaspark.llm.text import shingle_set
 from petaspark.llm.token_counts import build_automaton, word_tokens
-from petaspark.llm.tokens import text_encoder, tokenizer_json
+from petaspark.llm.tokens import PLAIN_WORD, text_encoder, tokenizer_json
 
 
 def greedy_pieces(word, vocabulary):
@@ -80,6 +80,17 @@ def test_ids_are_those_of_the_tokenizer():
         assert zlib.crc32(text_encoder(definition)(text.encode())) == zlib.crc32(ids)
 
 
+def test_words_with_latin_letters_get_the_same_ids_from_their_parts():
+    from tokenizers import Tokenizer
+
+    definition = tokenizer_json(os.environ["TOKENIZER_DIR"])
+    whole, encode = Tokenizer.from_str(definition), text_encoder(definition)
+    characters = [chr(c) for c in [*range(0x21, 0x7F), *range(0xA1, 0x180), 0x301]]
+    for word in [w for c in characters for w in (c, f"a{c}B", f"É{c}'S1{c}")]:
+        assert encode(word.encode()) == np.array(whole.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    assert PLAIN_WORD.fullmatch("Élève's×2")
+
+
 def test_text_counts():
     assert text_counts(None) == text_counts(b"") == (0, 0, 0, 0, 0)
     assert text_counts("a b c x a b c\né# \n\né# ".encode()) == (9, 11, 2, 1, 6)
